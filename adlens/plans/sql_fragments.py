@@ -64,3 +64,52 @@ def app_dictionary_sql(keep_trailing: bool) -> str:
     return f"""(select f[5] as appid, arg_max(f[2], line_no) as appname
    from (select line_no, regexp_split_to_array({line}, '{sep}') as f from app_dictionary)
    where len(f) >= 5 group by f[5])"""
+
+
+# A decimal number as the jobs accept it (see adlens.functions.text).
+DECIMAL_PATTERN_SQL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]? *$"
+
+
+def decimal_sql(c: str) -> str:
+    """Text to double: a decimal number as written, else 0."""
+    return (
+        f"(case when regexp_matches({c}, '{DECIMAL_PATTERN_SQL}') "
+        f"then coalesce(try_cast(trim(regexp_replace({c}, '[dDfF] *$', '')) as double), 0.0) else 0.0 end)"
+    )
+
+
+def in_box_sql(lon: str, lat: str) -> str:
+    return f"({lon} >= 73 and {lon} <= 136 and {lat} >= 3 and {lat} < 53)"
+
+
+def _slice_index_sql(v: str, low: float, span: float, bits: int) -> str:
+    n = 1 << bits
+    w = span / n
+    g = f"cast(floor(({v} - ({low})) / {w!r}) as bigint)"
+    fixed = (
+        f"({g} - cast(({g} * {w!r} + ({low})) > {v} as int) "
+        f"+ cast((({g} + 1) * {w!r} + ({low})) <= {v} as int))"
+    )
+    return f"least(greatest({fixed}, 0), {n - 1})"
+
+
+def geohash_sql(lon: str, lat: str, precision: int = 6) -> str:
+    """The standard base-32 geohash of (lon, lat) as one SQL expression."""
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    x = _slice_index_sql(lon, -180.0, 360.0, lon_bits)
+    y = _slice_index_sql(lat, -90.0, 180.0, lat_bits)
+    terms = [f"(((({x}) >> {lon_bits - 1 - i}) & 1) << {total - 1 - 2 * i})" for i in range(lon_bits)]
+    terms += [f"(((({y}) >> {lat_bits - 1 - i}) & 1) << {total - 2 - 2 * i})" for i in range(lat_bits)]
+    code = "(" + " + ".join(terms) + ")"
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    chars = [f"substr('{alphabet}', cast((({code}) >> {total - 5 * (i + 1)}) & 31 as int) + 1, 1)" for i in range(precision)]
+    return " || ".join(chars)
+
+
+def device_ids_sql() -> str:
+    """The event's prefixed, non-blank device ids in priority order, as a list."""
+    kinds = [("imei", "IM"), ("mac", "MC"), ("idfa", "ID"), ("openudid", "OD"), ("androidid", "AD")]
+    cols = [(b + s, p) for s in ("", "md5", "sha1") for b, p in kinds]
+    items = ", ".join(f"case when {not_blank_sql(c)} then '{p}' || {c} end" for c, p in cols)
+    return f"list_filter([{items}], x -> x is not null)"
