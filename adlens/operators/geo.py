@@ -139,3 +139,25 @@ def refresh_area_cache(cache: DataFrame, wanted_cells: DataFrame, responses: Dat
         .select("cell", F.array_join(F.col("best.areas"), ",").alias("areas"))
     )
     return cache.select("cell", "areas").unionByName(new)
+
+
+def distinct_points(log: DataFrame) -> DataFrame:
+    """Distinct located (lon, lat) points of the events."""
+    return located_events(log, keep=()).distinct()
+
+
+def area_event_counts(log: DataFrame, cache: DataFrame) -> DataFrame:
+    """How many event tags each business area receives.
+
+    Events are counted per cell first (partial counts in each scan task),
+    so the cache join and the final shuffle see one row per cell, not one
+    per event. An entry naming an area twice counts it twice.
+    """
+    per_cell = (
+        with_event_cells(log.select("long", "lat"))
+        .where(F.col("cell").isNotNull())
+        .groupBy("cell")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    tagged = per_cell.join(cache_entries(cache), "cell").select(F.explode("areas").alias("area"), "n")
+    return tagged.groupBy("area").agg(F.sum("n").alias("events"))

@@ -112,4 +112,4 @@ def device_ids_sql() -> str:
     kinds = [("imei", "IM"), ("mac", "MC"), ("idfa", "ID"), ("openudid", "OD"), ("androidid", "AD")]
     cols = [(b + s, p) for s in ("", "md5", "sha1") for b, p in kinds]
     items = ", ".join(f"case when {not_blank_sql(c)} then '{p}' || {c} end" for c, p in cols)
-    return f"list_filter([{items}], x -> x is not null)"
+    return f"list_filter([{items}], lambda x: x is not null)"
