@@ -12,11 +12,12 @@ _NON_WHITESPACE = r"\P{javaWhitespace}"
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent and one optional d/f type suffix,
-# surrounded by optional spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]? *$"
+# surrounded by optional spaces. \A and \z anchor at the very ends (a
+# trailing line break is not ignored).
+DECIMAL_PATTERN = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]? *\z"
 
 # An integer: optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def flag(condition: Column) -> Column:
