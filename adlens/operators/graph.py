@@ -14,8 +14,8 @@ parent and no parent is a child); then each star's centre is the smallest
 id of its component. The number of rounds grows with the logarithm of the
 graph size, not its diameter, so long chains do not need long loops.
 
-Each round is written to the reliable checkpoint folder, which cuts the
-lineage and lets a lost executor resume from the last round. Every step is
+Each round is written as Parquet to the session's shared checkpoint folder,
+which cuts the lineage and lets a lost executor resume from the last round. Every step is
 a join or an aggregate with partial aggregation; a hub vertex (a placeholder
 id shared by millions of events) only makes one join key hot, which
 adaptive execution splits. Nothing is collected to the driver.
@@ -77,13 +77,14 @@ def star_forest(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataF
 
     Raises when the rounds do not converge within ``max_rounds``.
     """
-    e = materialize(_oriented(edges))
+    e = materialize(_oriented(edges), "cc-edges")
     for _ in range(max_rounds):
+        # Both steps read their input three times; writing each step's
+        # output keeps Spark from recomputing the previous step per read.
+        e = materialize(large_star(e), "cc-large-star")
+        e = materialize(small_star(e), "cc-small-star")
         if is_star_forest(e):
             return e
-        e = materialize(small_star(large_star(e)))
-    if is_star_forest(e):
-        return e
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -92,13 +93,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has an ``id`` column and ``edges`` has ``src, dst`` of the
     same type; direction, repeats and self-loops do not matter. Null ids are
-    ignored. A vertex without edges labels itself. Returns ``id, component``.
+    ignored. A vertex without edges labels itself. Returns ``id, component``,
+    written to the shared folder once so that later uses read the labels
+    instead of repeating the rounds.
     """
     stars = star_forest(edges, max_rounds)
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    return ids.join(stars.withColumnRenamed("child", "id"), "id", "left").select(
+    labels = ids.join(stars.withColumnRenamed("child", "id"), "id", "left").select(
         "id", F.coalesce("parent", "id").alias("component")
     )
+    return materialize(labels, "cc-labels")
 
 
 def component_members(components: DataFrame, records: DataFrame) -> DataFrame:

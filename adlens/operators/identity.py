@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import device_ids, first_device_id, primary_user_id
 from adlens.operators.graph import connected_components
+from adlens.session import materialize
 
 
 def event_ids(log: DataFrame, keep: Sequence[str] = ("sessionid",)) -> DataFrame:
@@ -41,7 +42,7 @@ def identity_edges(log: DataFrame) -> DataFrame:
 
 def identity_components(log: DataFrame) -> DataFrame:
     """``id, user_id`` for every id seen: the smallest id of its connected component."""
-    edges = identity_edges(log)
+    edges = materialize(identity_edges(log), "identity-edges")
     comps = connected_components(edges.select(F.col("dst").alias("id")), edges)
     return comps.select("id", F.col("component").alias("user_id"))
 

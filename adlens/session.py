@@ -37,12 +37,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
-
-    Used where a result is read more than once (written to a sink and also
-    returned) or where an iterative job would otherwise grow its plan.
-    A lost executor then costs a re-read, not a recomputation from scratch.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    This cuts the lineage: later steps read the written files, so a lost
+    executor costs a re-read rather than a recomputation from scratch, and
+    iterative jobs keep short plans. The plan runs once (a reliable RDD
+    checkpoint would run it twice), and the read-back carries real file
+    sizes for adaptive execution. The files stay in the shared folder with
+    the session's other checkpoints.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -36,7 +36,7 @@ def write_report_text(report: DataFrame, keys: Sequence[str], path: str, mode: s
 
 def report_with_text(report: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Materialize a report once, write its text form to ``path`` and return it."""
-    report = materialize(report)
+    report = materialize(report, "report")
     write_report_text(report, keys, path)
     return report
 
