@@ -5,18 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table, in rows, that is shipped to every task.
+# Largest side table shipped to every task: rows and bytes of its JSON text.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``side`` for broadcast only when it holds at most ``max_rows`` rows.
+def side_table_size(side: DataFrame) -> tuple[int, int]:
+    """(rows, bytes of the rows as JSON text) of a side table, in one small job."""
+    row = side.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*side.columns)))), F.lit(0)).alias("bytes"),
+    ).collect()[0]
+    return int(row["rows"]), int(row["bytes"])
 
-    The count runs one small job over the side table. Beyond the limit the
-    side is left alone and Spark shuffles both sides (a sort-merge join,
-    which adaptive execution may still turn into a broadcast or split for
-    skew at run time).
+
+def bounded_broadcast(side: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``side`` for broadcast only when its measured size is within bounds.
+
+    The size is measured with one aggregate over the side table (its row
+    count and the length of its rows as JSON, a bound on what is shipped).
+    Beyond the bounds the side is left alone and Spark shuffles both sides
+    (a sort-merge join, which adaptive execution may still turn into a
+    broadcast or split for skew at run time).
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
+    max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    max_bytes = BROADCAST_BYTE_LIMIT if max_bytes is None else max_bytes
+    rows, size = side_table_size(side)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(side)
     return side

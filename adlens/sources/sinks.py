@@ -47,8 +47,12 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", proper
 
 
 def write_partitioned_json(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
-    """Write JSON files in one folder per value of each ``by`` column, in order."""
-    df.write.mode(mode).partitionBy(*by).json(path)
+    """Write JSON files in one folder per value of each ``by`` column, in order.
+
+    Rows are first grouped by the folder columns so each folder gets its
+    files from one task instead of a small file from every task.
+    """
+    df.repartition(*by).write.mode(mode).partitionBy(*by).json(path)
 
 
 def read_partitioned_json(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -69,3 +69,15 @@ def test_text_report_is_written(spark, data_root, out_dir):
     text = spark.read.text(f"{out_dir}/carrier").collect()
     assert len(text) == report.count()
     assert all(len(r.value.split(",")) >= 10 for r in text)
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from adlens.operators.lookups import bounded_broadcast, side_table_size
+
+    side = spark.createDataFrame([("a", "x" * 100), ("b", None)], "k string, v string")
+    rows, size = side_table_size(side)
+    assert rows == 2 and size > 100
+    hinted = bounded_broadcast(side)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    plain = bounded_broadcast(side, max_bytes=10)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in plain.lower()
