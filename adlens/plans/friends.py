@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.graph import connected_components
+from adlens.plans.sql_fragments import components_ctes
 from adlens.sources.tables import read_table
 
 
@@ -33,3 +34,17 @@ def friend_group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.groupBy("component").agg(
         F.array_sort(F.collect_list(F.struct("id", "name", "age"))).alias("members")
     )
+
+
+# Reference SQL for the jobs above, over the input tables as views.
+
+_FRIEND_CC = components_ctes(
+    "select id from friend_vertices union all select src from friend_edges union all select dst from friend_edges",
+    "select src as a, dst as b from friend_edges",
+)
+FRIEND_COMPONENTS_SQL = f"with recursive {_FRIEND_CC}\nselect id, comp as component from cc"
+FRIEND_GROUP_MEMBERS_SQL = f"""with recursive {_FRIEND_CC}
+select c.comp as component,
+  list({{'id': v.id, 'name': v.name, 'age': v.age}} order by v.id, v.name, v.age nulls first) as members
+from friend_vertices v join cc c on c.id = v.id
+group by c.comp"""

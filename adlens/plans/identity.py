@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import identity as I
-from adlens.plans.sql_fragments import device_ids_sql
+from adlens.plans.sql_fragments import components_ctes, device_ids_sql
 from adlens.sources.tables import read_events
 
 
@@ -57,3 +57,21 @@ IDENTITY_EDGES_SQL = f"select distinct ids[1] as src, unnest(ids) as dst from {_
 TOP_LINKED_IDS_SQL = f"""select id, count(*) as events
 from (select unnest(list_distinct(ids)) as id from {_IDS})
 group by id order by events desc, id limit 100"""
+
+
+def identity_ctes(src: str = "ad_events", key: str | None = None) -> str:
+    """CTEs ``ids`` (per row: ``key`` and its id list) and ``cc(id, comp)``: the users."""
+    keep = f"{key}, " if key else ""
+    return f"""ids as (select {keep}{device_ids_sql()} as ids from {src}),
+  {components_ctes(
+        "select unnest(ids) as id from ids",
+        "select ids[1] as a, unnest(ids) as b from ids where len(ids) > 0",
+    )}"""
+
+
+IDENTITY_COMPONENTS_SQL = f"with recursive {identity_ctes()}\nselect id, comp as user_id from cc"
+IDENTITY_COMPONENT_SIZES_SQL = f"""with recursive {identity_ctes()},
+  n_ids as (select comp, count(*) as n from cc group by comp),
+  n_events as (select c.comp, count(*) as n from ids join cc c on c.id = ids.ids[1] where len(ids.ids) > 0 group by c.comp)
+select i.comp as user_id, i.n as n_ids, coalesce(e.n, 0) as n_events
+from n_ids i left join n_events e on e.comp = i.comp"""

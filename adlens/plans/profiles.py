@@ -10,6 +10,8 @@ from adlens.functions.ids import first_device_id
 from adlens.operators import profiles as P
 from adlens.operators.tags import approx_tag_reach as tag_reach
 from adlens.operators.tags import event_tags
+from adlens.plans.identity import identity_ctes
+from adlens.plans.tags import event_tags_sql
 from adlens.session import scratch_path
 from adlens.sources import profile_store
 from adlens.sources.dictionaries import app_dictionary, stop_words
@@ -65,3 +67,42 @@ def approx_tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, apps, stop, cache = _inputs(spark, tables_dir)
     carried = log.withColumn("first_id", first_device_id()).where(F.col("first_id").isNotNull())
     return tag_reach(event_tags(carried, apps, stop, cache, keys=["first_id"]))
+
+
+# Reference SQL for the jobs above, over the input tables as views. Events
+# are numbered once so that tags can be keyed by row.
+
+def _weights_ctes() -> str:
+    return f"""ev as materialized (select row_number() over () as rid, * from ad_events),
+  {identity_ctes("ev", "rid")},
+  tags as ({event_tags_sql("ev", "rid")}),
+  w as (
+    select c.comp as user_id, t.tag, count(*) as weight
+    from tags t join ids on ids.rid = t.rid join cc c on c.id = ids.ids[1]
+    where len(ids.ids) > 0
+    group by c.comp, t.tag),
+  ids_per as (select comp as user_id, list(id order by id) as ids from cc group by comp)"""
+
+
+USER_TAG_WEIGHTS_SQL = f"with recursive {_weights_ctes()}\nselect user_id, tag, weight from w"
+USER_PROFILES_SQL = f"""with recursive {_weights_ctes()}
+select i.user_id, i.ids,
+  coalesce(t.tags, cast(map() as map(varchar, bigint))) as tags
+from ids_per i left join (select user_id, map(list(tag order by tag), list(weight order by tag)) as tags from w group by user_id) t
+  on t.user_id = i.user_id"""
+PROFILE_TEXT_SQL = f"""with recursive {_weights_ctes()},
+  entries as (select comp as user_id, id as text, cast(0 as bigint) as weight from cc
+              union all select user_id, tag, weight from w)
+select user_id, string_agg('(' || text || ',' || cast(weight as varchar) || ')', ',' order by text, weight) as profile
+from entries group by user_id"""
+DAILY_PROFILE_UPSERT_SQL = f"""with recursive {_weights_ctes()},
+  new as (
+    select i.user_id, '{DEFAULT_DAY}' as day, i.ids,
+      coalesce(t.tags, []) as tags
+    from ids_per i left join (
+      select user_id, list({{'tag': tag, 'weight': weight}} order by tag) as tags from w group by user_id) t
+    on t.user_id = i.user_id)
+select user_id, day, ids, tags from profile_store s
+where not (s.day = '{DEFAULT_DAY}' and s.user_id in (select user_id from new))
+union all
+select user_id, day, ids, tags from new"""

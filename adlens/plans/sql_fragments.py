@@ -113,3 +113,24 @@ def device_ids_sql() -> str:
     cols = [(b + s, p) for s in ("", "md5", "sha1") for b, p in kinds]
     items = ", ".join(f"case when {not_blank_sql(c)} then '{p}' || {c} end" for c, p in cols)
     return f"list_filter([{items}], lambda x: x is not null)"
+
+
+def components_ctes(vertices: str, edges: str) -> str:
+    """CTEs ``und`` and ``cc(id, comp)``: minimum-label connected components.
+
+    ``vertices`` is a query with column ``id``; ``edges`` a query with
+    columns ``a, b``. Meant to follow ``with recursive``; labels spread one
+    hop per iteration until no label shrinks.
+    """
+    return f"""e_ as (select distinct a, b from ({edges}) where a is not null and b is not null and a <> b),
+  und as (select a, b from e_ union select b, a from e_),
+  v_ as (select id from ({vertices}) where id is not null union select a from und),
+  cc(id, comp) using key (id) as (
+    select v_.id, least(v_.id, coalesce(min(u.b), v_.id)) from v_ left join und u on u.a = v_.id group by v_.id
+    union
+    select u.a, min(c.comp)
+    from cc c join und u on u.b = c.id
+    join recurring.cc r on r.id = u.a
+    group by u.a
+    having min(c.comp) < min(r.comp)
+  )"""

@@ -128,55 +128,107 @@ def app_name_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL for the jobs above, over the input tables as views.
+# The tagger SQL is built over any event relation and row key, so profile
+# SQL can key tags by row instead of by session id.
 
 _DICT = app_dictionary_sql(False)
 _DICT_KEEP = app_dictionary_sql(True)
 _STOP = "(select distinct word from stop_words where word is not null)"
-_PIECES = "(select sessionid, unnest(string_split(keywords, '|')) as keyword from ad_events)"
-_CELLS = f"""(select sessionid, {geohash_sql('lon', 'lat')} as cell
-   from (select sessionid, {decimal_sql('long')} as lon, {decimal_sql('lat')} as lat from ad_events)
-   where {in_box_sql('lon', 'lat')})"""
 _CACHE_PIECES = "(select cell, unnest(string_split(areas, ',')) as area from area_cache)"
 
-AD_TYPE_TAGS_SQL = """select sessionid,
+
+def ad_type_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"""select {key},
   case when adspacetype < 10 then 'LV0' || cast(adspacetype as varchar) else 'LV' || cast(adspacetype as varchar) end as tag,
   1 as weight
-from ad_events where adspacetype > 0"""
-AD_NAME_TAGS_SQL = f"select sessionid, 'LV' || adspacetypename as tag, 1 as weight from ad_events where {not_blank_sql('adspacetypename')}"
-APP_TAGS_SQL = f"""select e.sessionid,
+from {src} where adspacetype > 0"""
+
+
+def ad_name_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"select {key}, 'LV' || adspacetypename as tag, 1 as weight from {src} where {not_blank_sql('adspacetypename')}"
+
+
+def app_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"""select e.{key},
   'APP' || coalesce(case when length(e.appname) > 0 then e.appname end, d.appname, '其它') as tag, 1 as weight
-from ad_events e left join {_DICT} d on d.appid = e.appid"""
-CHANNEL_TAGS_SQL = "select sessionid, 'CN' || cast(adplatformproviderid as varchar) as tag, 1 as weight from ad_events"
-OS_TAGS_SQL = """select sessionid,
+from {src} e left join {_DICT} d on d.appid = e.appid"""
+
+
+def channel_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"select {key}, 'CN' || cast(adplatformproviderid as varchar) as tag, 1 as weight from {src}"
+
+
+def os_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"""select {key},
   case client when 1 then 'D00010001' when 2 then 'D00010002' when 3 then 'D00010003' else 'D00010004' end as tag,
-  1 as weight from ad_events"""
-NETWORK_TAGS_SQL = """select sessionid,
+  1 as weight from {src}"""
+
+
+def network_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"""select {key},
   case when networkmannername = 'Wifi' then 'D00020001' when networkmannername = '4G' then 'D00020002'
        when networkmannername = '3G' then 'D00020003' when networkmannername = '2G' then 'D00020004'
        else 'D00020005' end as tag,
-  1 as weight from ad_events"""
-CARRIER_TAGS_SQL = """select sessionid,
+  1 as weight from {src}"""
+
+
+def carrier_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"""select {key},
   case when ispname = '移动' then 'D00030001' when ispname = '联通' then 'D00030002'
        when ispname = '电信' then 'D00030003' else 'D00030004' end as tag,
-  1 as weight from ad_events"""
-EVENT_KEYWORDS_SQL = f"""select sessionid, keyword from {_PIECES}
-where length(keyword) between 3 and 8 and keyword not in {_STOP}"""
-EVENT_STOP_KEYWORDS_SQL = f"""select sessionid, keyword from {_PIECES}
-where length(keyword) between 3 and 8 and keyword in {_STOP}"""
-KEYWORD_TAGS_SQL = f"select sessionid, 'K' || keyword as tag, 1 as weight from ({EVENT_KEYWORDS_SQL})"
-LOCATION_TAGS_SQL = """select sessionid, 'ZP' || provincename as tag, 1 as weight from ad_events where length(provincename) > 0
+  1 as weight from {src}"""
+
+
+def _pieces_sql(src: str, key: str) -> str:
+    return f"(select {key}, unnest(string_split(keywords, '|')) as keyword from {src})"
+
+
+def event_keywords_sql(src: str = "ad_events", key: str = "sessionid", on_list: bool = False) -> str:
+    return f"""select {key}, keyword from {_pieces_sql(src, key)}
+where length(keyword) between 3 and 8 and keyword {'in' if on_list else 'not in'} {_STOP}"""
+
+
+def keyword_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"select {key}, 'K' || keyword as tag, 1 as weight from ({event_keywords_sql(src, key)})"
+
+
+def location_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    return f"""select {key}, 'ZP' || provincename as tag, 1 as weight from {src} where length(provincename) > 0
 union all
-select sessionid, 'ZC' || cityname as tag, 1 as weight from ad_events where length(cityname) > 0"""
-BUSINESS_AREA_TAGS_SQL = f"""select c.sessionid, a.area as tag, 1 as weight
-from {_CELLS} c join {_CACHE_PIECES} a on a.cell = c.cell
+select {key}, 'ZC' || cityname as tag, 1 as weight from {src} where length(cityname) > 0"""
+
+
+def business_area_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    cells = f"""(select {key}, {geohash_sql('lon', 'lat')} as cell
+   from (select {key}, {decimal_sql('long')} as lon, {decimal_sql('lat')} as lat from {src})
+   where {in_box_sql('lon', 'lat')})"""
+    return f"""select c.{key}, a.area as tag, 1 as weight
+from {cells} c join {_CACHE_PIECES} a on a.cell = c.cell
 where length(a.area) > 0"""
-EVENT_TAGS_SQL = "\nunion all\n".join(
-    f"({q})"
-    for q in (
-        AD_TYPE_TAGS_SQL, AD_NAME_TAGS_SQL, APP_TAGS_SQL, CHANNEL_TAGS_SQL, OS_TAGS_SQL, NETWORK_TAGS_SQL,
-        CARRIER_TAGS_SQL, KEYWORD_TAGS_SQL, LOCATION_TAGS_SQL, BUSINESS_AREA_TAGS_SQL,
+
+
+def event_tags_sql(src: str = "ad_events", key: str = "sessionid") -> str:
+    """The bag of all ten taggers' rows over ``src``, keyed by ``key``."""
+    builders = (
+        ad_type_tags_sql, ad_name_tags_sql, app_tags_sql, channel_tags_sql, os_tags_sql, network_tags_sql,
+        carrier_tags_sql, keyword_tags_sql, location_tags_sql, business_area_tags_sql,
     )
-)
+    return "\nunion all\n".join(f"({b(src, key)})" for b in builders)
+
+
+AD_TYPE_TAGS_SQL = ad_type_tags_sql()
+AD_NAME_TAGS_SQL = ad_name_tags_sql()
+APP_TAGS_SQL = app_tags_sql()
+CHANNEL_TAGS_SQL = channel_tags_sql()
+OS_TAGS_SQL = os_tags_sql()
+NETWORK_TAGS_SQL = network_tags_sql()
+CARRIER_TAGS_SQL = carrier_tags_sql()
+EVENT_KEYWORDS_SQL = event_keywords_sql()
+EVENT_STOP_KEYWORDS_SQL = event_keywords_sql(on_list=True)
+KEYWORD_TAGS_SQL = keyword_tags_sql()
+LOCATION_TAGS_SQL = location_tags_sql()
+BUSINESS_AREA_TAGS_SQL = business_area_tags_sql()
+EVENT_TAGS_SQL = event_tags_sql()
 STOP_WORD_LIST_SQL = f"select word from {_STOP}"
 APP_DICTIONARY_ENTRIES_SQL = f"select appid, appname from {_DICT}"
 APP_DICTIONARY_ENTRIES_KEEP_TRAILING_SQL = f"select appid, appname from {_DICT_KEEP}"

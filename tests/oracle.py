@@ -21,21 +21,24 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    """Comparable form of a value; structs and maps become sorted (name, value) pairs."""
     if isinstance(v, Row):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v
-    if hasattr(v, "as_integer_ratio") and isinstance(v, float):
-        return float(v)
     return v
 
 
+def norm_row(row):
+    return tuple(norm(x) for x in row)
+
+
 def _sort_key(row):
     def k(v):
         if isinstance(v, float):
@@ -60,8 +63,8 @@ def close(a, b) -> bool:
 
 
 def assert_same_rows(actual: list, expected: list, what: str = "") -> None:
-    a = sorted((norm(r) for r in actual), key=_sort_key)
-    e = sorted((norm(r) for r in expected), key=_sort_key)
+    a = sorted((norm_row(r) for r in actual), key=_sort_key)
+    e = sorted((norm_row(r) for r in expected), key=_sort_key)
     assert len(a) == len(e), f"{what}: {len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
         assert close(x, y), f"{what}: row {x!r} != expected {y!r}"

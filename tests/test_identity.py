@@ -92,7 +92,9 @@ def test_friend_group_members(spark, data_root, tables):
     def order(m):
         return (m[0], m[1], m[2] is not None, m[2] if m[2] is not None else 0)
 
-    expected = [(c, tuple(sorted(ms, key=order))) for c, ms in groups.items()]
+    expected = [
+        (c, [{"id": m[0], "name": m[1], "age": m[2]} for m in sorted(ms, key=order)]) for c, ms in groups.items()
+    ]
     got = friends.friend_group_members(spark, tables_dir)
     assert got.columns == ["component", "members"]
     assert_same_rows(got.collect(), expected, "friend_group_members")
@@ -129,3 +131,18 @@ def test_string_ids_keep_case_and_spaces(spark):
     v = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id")))
     got = dict(map(tuple, connected_components(v, e).collect()))
     assert got == {"IMa": "IMA", "IMA": "IMA", " x": " x", "x2": " x", "x": "x", "x3": "x"}
+
+
+SQL_CASES = [
+    (J.identity_components, J.IDENTITY_COMPONENTS_SQL),
+    (J.identity_component_sizes, J.IDENTITY_COMPONENT_SIZES_SQL),
+    (friends.friend_components, friends.FRIEND_COMPONENTS_SQL),
+    (friends.friend_group_members, friends.FRIEND_GROUP_MEMBERS_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_component_jobs_match_reference_sql(spark, data_root, tables, job, sql):
+    tables_dir = f"{data_root}/{tables}"
+    assert_matches_sql(job(spark, tables_dir), tables_dir, sql, job.__name__)

@@ -114,10 +114,11 @@ def test_daily_upsert_replaces_only_the_day_of_batch_users(spark, expected_profi
     ids = bruteforce.group_ids(labels)
     new = {}
     for u in ids:
-        new[u] = (u, day, tuple(ids[u]), tuple(sorted((t, w) for (uu, t), w in weights.items() if uu == u)))
+        tags = sorted((t, w) for (uu, t), w in weights.items() if uu == u)
+        new[u] = (u, day, ids[u], [{"tag": t, "weight": w} for t, w in tags])
     stored = con.execute("select user_id, day, ids, tags from profile_store").fetchall()
     kept = [
-        (u, d, tuple(i), tuple((x["tag"], x["weight"]) for x in t))
+        (u, d, i, t)
         for u, d, i, t in stored
         if not (d == day and u in new)
     ]
@@ -191,3 +192,20 @@ def test_approx_tag_reach(spark, expected_profiles):
     got = {r.tag: r.users for r in J.approx_tag_reach(spark, tables_dir).collect()}
     assert got.keys() == users.keys()
     assert all(_within(got[t], len(users[t])) for t in got)
+
+
+PROFILE_SQL_CASES = [
+    (J.user_tag_weights, J.USER_TAG_WEIGHTS_SQL),
+    (J.user_profiles, J.USER_PROFILES_SQL),
+    (J.profile_text, J.PROFILE_TEXT_SQL),
+    (J.daily_profile_upsert, J.DAILY_PROFILE_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", PROFILE_SQL_CASES, ids=[c[0].__name__ for c in PROFILE_SQL_CASES])
+def test_profile_jobs_match_reference_sql(spark, data_root, tables, job, sql):
+    from tests.oracle import assert_matches_sql
+
+    tables_dir = f"{data_root}/{tables}"
+    assert_matches_sql(job(spark, tables_dir), tables_dir, sql, job.__name__)
