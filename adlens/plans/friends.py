@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.graph import connected_components
+from adlens.operators.graph import component_members, connected_components
 from adlens.plans.sql_fragments import components_ctes
 from adlens.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def friend_group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per component: its listed members (id, name, age), sorted by id, name, then age."""
     comps = _components(spark, tables_dir)
     vertices = read_table(spark, tables_dir, "friend_vertices").where(F.col("id").isNotNull())
-    members = vertices.join(comps, "id")
+    members = component_members(comps, vertices)
     return members.groupBy("component").agg(
         F.array_sort(F.collect_list(F.struct("id", "name", "age"))).alias("members")
     )

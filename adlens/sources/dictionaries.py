@@ -7,7 +7,7 @@ field 4 the app id. When an id appears on several lines the later line wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.text import split_drop_trailing, split_keep_empty
@@ -63,6 +63,11 @@ def stop_words(words: DataFrame, column: str = "word") -> DataFrame:
     return words.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
 
 
-def app_name_or(c: Column, fallback: str) -> Column:
-    """``c`` or the fallback text when it is null."""
-    return F.coalesce(c, F.lit(fallback))
+def read_app_dictionary(spark: SparkSession, path: str, keep_trailing: bool = False) -> DataFrame:
+    """The app dictionary from its text files: ``appid, appname``, the later line winning."""
+    return app_dictionary(read_text_lines(spark, path), keep_trailing=keep_trailing)
+
+
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """The stop list from text files, one whole untrimmed line per word."""
+    return stop_words(spark.read.text(path), column="value")
