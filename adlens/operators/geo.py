@@ -80,6 +80,19 @@ def uncached_cells(points: DataFrame, cache: DataFrame) -> DataFrame:
     return missing.select("cell", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
 
 
+def parse_json_strict(body: Column) -> Column:
+    """The body as a variant when it is exactly one JSON value, else null.
+
+    Spark's JSON parser stops after the first complete value and ignores
+    what follows. Wrapping the body as an array element and as an object
+    member turns trailing text into a parse error in at least one wrapper,
+    so only a body that is valid JSON on its own parses in both.
+    """
+    as_element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(as_element.isNotNull(), F.try_variant_get(as_member, "$.v", "variant"))
+
+
 def answer_areas(body: Column) -> Column:
     """Business area names in a reverse-geocoder JSON answer, as an array.
 
@@ -89,7 +102,7 @@ def answer_areas(body: Column) -> Column:
     ``name``; each name is split at ',' and empty pieces are dropped. Anything
     else, malformed JSON included, gives an empty array.
     """
-    v = F.try_parse_json(body)
+    v = parse_json_strict(body)
     status = F.try_variant_get(v, "$.status", "variant")
     status_type = F.schema_of_variant(status)
     answered = (

@@ -80,6 +80,10 @@ def test_answer_areas_cases(spark):
         ('{"regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}', []),
         ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"id":"x"},{"name":" "},{"name":5}]}}}', []),
         ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}', []),
+        ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}} x', []),
+        ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}}', []),
+        ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}{"status":"0"}', []),
+        (' {"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}} ', ["A"]),
     ]
     df = spark.createDataFrame([(b,) for b, _ in bodies], "body string")
     got = [r.a for r in df.select(geo.answer_areas(F.col("body")).alias("a")).collect()]

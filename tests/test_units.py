@@ -113,3 +113,25 @@ def test_text_file_readers(spark, out_dir):
         "": "Tail",
     }
     assert sorted(r.word for r in read_stop_words(spark, f"{out_dir}/stop.txt").collect()) == ["", "Spam ", "spam"]
+
+
+def test_raw_log_text_round_trip(spark, out_dir):
+    from adlens.schema import EVENT_SCHEMA
+    from adlens.sources import raw_log
+
+    # made-up raw lines: one full event, one cut short, one with a shifted quoted comma
+    fields = [f.name if f.dataType.simpleString() == "string" else "7" for f in EVENT_SCHEMA.fields]
+    full = ",".join(fields)
+    shifted = full.replace("title", '"a,b"', 1)
+    with open(f"{out_dir}/log.txt", "w") as f:
+        f.write("\n".join([full, "a,b,c", shifted]) + "\n")
+    lines = raw_log.read_raw_log(spark, f"{out_dir}/log.txt")
+    events = raw_log.typed_events(lines)
+    raw_log.write_events(events, f"{out_dir}/events")
+    back = spark.read.parquet(f"{out_dir}/events").collect()
+    assert len(back) == 2
+    exact = [r for r in back if r.title == "title"][0]
+    assert exact.sessionid == "sessionid" and exact.adorderid == 7 and exact.adprice == 7.0
+    moved = [r for r in back if r.title == '"a'][0]
+    assert moved.keywords == 'b"'
+    assert [r.n_fields for r in raw_log.rejected_lines(lines).collect()] == [3]
