@@ -24,6 +24,20 @@ def ingest_raw_log(spark: SparkSession, tables_dir: str, events_out: str | None
     return spark.read.schema(EVENT_SCHEMA).parquet(path)
 
 
+def ingest_log_files(spark: SparkSession, input_path: str, events_out: str, rejects_out: str | None = None) -> DataFrame:
+    """Ingest raw log text files (a path or glob) into the typed event table at ``events_out``.
+
+    Each file line is one raw event. With ``rejects_out``, lines with too few
+    fields are also written there (with their file name and field count).
+    Fails if ``events_out`` already exists. Returns the written table.
+    """
+    lines = raw_log.read_raw_log(spark, input_path)
+    raw_log.write_events(raw_log.typed_events(lines), events_out)
+    if rejects_out:
+        raw_log.rejected_lines(lines).write.mode("errorifexists").parquet(rejects_out)
+    return spark.read.schema(EVENT_SCHEMA).parquet(events_out)
+
+
 def raw_log_rejects(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Raw lines with too few fields, written to a quarantine folder for inspection."""
     rejected = raw_log.rejected_lines(read_table(spark, tables_dir, "ad_log_lines")).select(

@@ -81,3 +81,12 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
     assert "broadcast" in hinted.lower()
     plain = bounded_broadcast(side, max_bytes=10)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in plain.lower()
+
+
+def test_ingest_log_files(spark, data_root, out_dir):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/ad_log_lines.parquet").select("line")
+    lines.write.text(f"{out_dir}/raw")
+    events = N.ingest_log_files(spark, f"{out_dir}/raw", f"{out_dir}/events", f"{out_dir}/rejects")
+    rejected = spark.read.parquet(f"{out_dir}/rejects").count()
+    assert events.count() + rejected == lines.count()
+    assert events.columns == [f.name for f in raw_log.EVENT_SCHEMA.fields]
