@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from adlens.functions.labels import device_label, media_label, os_label
 from adlens.functions.text import not_blank
 from adlens.operators.funnel import COUNT_MEASURES, MEASURES, funnel_report, measure_aggregates, measure_conditions
+from adlens.operators.apps import UNKNOWN_APP
 from adlens.operators.lookups import bounded_broadcast
 
-# Name given to an app that neither the log nor the dictionary names.
-UNKNOWN_APP = "其它"
-
 
 def region_report(log: DataFrame, rules: str = "regional") -> DataFrame:
     return funnel_report(log, ["provincename", "cityname"], rules)

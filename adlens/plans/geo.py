@@ -4,7 +4,6 @@ business-area cache."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.operators import geo
 from adlens.plans.sql_fragments import decimal_sql, geohash_sql, in_box_sql, not_blank_sql

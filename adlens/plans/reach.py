@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import first_device_id
 from adlens.functions.text import not_blank
+from adlens.operators.apps import UNKNOWN_APP
 from adlens.operators.lookups import bounded_broadcast
 from adlens.sources.dictionaries import app_dictionary
 from adlens.sources.tables import read_events, read_table
 
 # log2 of the sketch size: 4096 registers.
 SKETCH_LG_K = 12
-UNKNOWN_APP = "其它"
 
 
 def _with_users(spark: SparkSession, tables_dir: str) -> DataFrame:

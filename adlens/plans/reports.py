@@ -26,7 +26,6 @@ from adlens.session import scratch_path
 from adlens.sources.dictionaries import app_dictionary
 from adlens.sources.sinks import report_with_text
 from adlens.sources.tables import read_events, read_table
-from pyspark.sql import functions as F
 
 
 def _with_text(spark: SparkSession, report: DataFrame, keys: list[str], name: str, report_dir: str | None) -> DataFrame:

@@ -8,7 +8,6 @@ scan of the events.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.operators import apps as A
 from adlens.operators import tags as T

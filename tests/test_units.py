@@ -1,7 +1,6 @@
 """Hand-worked cases for the dictionary, keyword and funnel rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from adlens.operators.funnel import event_measures
 from adlens.operators.tags import filter_keywords, keyword_tags
