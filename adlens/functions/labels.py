@@ -36,3 +36,19 @@ def os_label(labels: dict | None = None, other: str = OS_OTHER) -> Column:
 
 def media_label(labels: dict | None = None, other: str = MEDIA_OTHER) -> Column:
     return code_label(F.col("mediatype"), labels or MEDIA_LABELS, other)
+
+
+def decode_dimensions(
+    log,
+    device_labels: dict | None = None,
+    os_labels: dict | None = None,
+    media_labels: dict | None = None,
+):
+    """Add ``device_type``, ``os`` and ``media`` labels to the events; label tables can be overridden."""
+    return log.withColumns(
+        {
+            "device_type": device_label(device_labels),
+            "os": os_label(os_labels),
+            "media": media_label(media_labels),
+        }
+    )

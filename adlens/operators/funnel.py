@@ -92,6 +92,25 @@ def measure_conditions(rules: str = "regional") -> dict[str, Column]:
     }
 
 
+def _with(log: DataFrame, cond: dict[str, Column], names: Sequence[str]) -> DataFrame:
+    return log.withColumns({m: (cond[m].cast("int") if m in COUNT_MEASURES else cond[m]) for m in names})
+
+
+def request_measures(log: DataFrame, rules: str = "regional") -> DataFrame:
+    """Add the cumulative request flags ``raw_requests``, ``valid_requests``, ``ad_requests`` (0/1)."""
+    return _with(log, measure_conditions(rules), MEASURES[:3])
+
+
+def engagement_measures(log: DataFrame, rules: str = "regional") -> DataFrame:
+    """Add the ``impressions`` and ``clicks`` flags (0/1) under ``rules``."""
+    return _with(log, measure_conditions(rules), MEASURES[3:5])
+
+
+def auction_measures(log: DataFrame) -> DataFrame:
+    """Add ``bids`` and ``wins`` (0/1) and the ``win_amount`` and ``payment_amount`` of wins."""
+    return _with(log, measure_conditions("regional"), MEASURES[5:])
+
+
 def event_measures(log: DataFrame, rules: str = "regional", keep: Sequence[str] = ("sessionid",)) -> DataFrame:
     """One row per event: the ``keep`` columns and the nine measures (0/1 ints, amounts)."""
     cond = measure_conditions(rules)

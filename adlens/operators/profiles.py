@@ -16,22 +16,19 @@ from adlens.operators.identity import identity_components
 from adlens.operators.tags import event_tags
 
 
+def merge_tags(tags: DataFrame, user: str = "user_id") -> DataFrame:
+    """Sum tag weights per user and tag: ``user, tag, weight`` (bigint)."""
+    return tags.groupBy(user, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+
+
 def user_tag_weights(
     log: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: DataFrame, components: DataFrame | None = None
 ) -> DataFrame:
     """``user_id, tag, weight``: each linked user's tags with summed weights."""
     comps = identity_components(log) if components is None else components
     carried = log.withColumn("first_id", first_device_id()).where(F.col("first_id").isNotNull())
-    per_first = (
-        event_tags(carried, apps, stop_words, cache, keys=["first_id"])
-        .groupBy("first_id", "tag")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return (
-        per_first.join(comps.withColumnRenamed("id", "first_id"), "first_id")
-        .groupBy("user_id", "tag")
-        .agg(F.sum("weight").cast("bigint").alias("weight"))
-    )
+    per_first = merge_tags(event_tags(carried, apps, stop_words, cache, keys=["first_id"]), "first_id")
+    return merge_tags(per_first.join(comps.withColumnRenamed("id", "first_id"), "first_id"))
 
 
 def user_profiles(

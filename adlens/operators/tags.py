@@ -185,6 +185,7 @@ def event_tags(
     stop_words: DataFrame,
     cache: DataFrame,
     keys: Sequence[str] = ("sessionid",),
+    extra_taggers: Sequence = (),
 ) -> DataFrame:
     """The bag of all ten taggers' tags, from one scan of the events.
 
@@ -192,6 +193,7 @@ def event_tags(
     (when their size allows), every candidate tag of an event is exploded
     once, and keyword candidates are checked against the stop list with one
     anti join. Other candidates carry a null keyword and always pass.
+    ``extra_taggers`` (see ``union_tags``) add tags of one's own to the bag.
     """
     needed = [
         "adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid", "client",
@@ -226,7 +228,23 @@ def event_tags(
     )
     words = bounded_broadcast(stop_words.select(F.col("word").alias("stop")).distinct())
     kept = candidates.join(words, F.col("keyword") == F.col("stop"), "left_anti")
-    return kept.select(*keys, "tag", F.lit(1).alias("weight"))
+    bag = kept.select(*keys, "tag", F.lit(1).alias("weight"))
+    if extra_taggers:
+        bag = bag.unionByName(union_tags(log, extra_taggers, keys))
+    return bag
+
+
+def union_tags(log: DataFrame, taggers: Sequence, keys: Sequence[str] = ("sessionid",)) -> DataFrame:
+    """Bag union of any taggers: callables ``(log, keys) -> *keys, tag, weight``.
+
+    This is the extension point for taggers of one's own; side tables are
+    bound into the callable (for example with ``functools.partial``).
+    """
+    frames = [t(log, keys=keys) for t in taggers]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def approx_tag_reach(tags: DataFrame, user: str = "first_id", rsd: float = 0.03) -> DataFrame:

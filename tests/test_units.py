@@ -1,6 +1,7 @@
 """Hand-worked cases for the dictionary, keyword and funnel rules."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.operators.funnel import event_measures
 from adlens.operators.tags import filter_keywords, keyword_tags
@@ -134,3 +135,28 @@ def test_raw_log_text_round_trip(spark, out_dir):
     moved = [r for r in back if r.title == '"a'][0]
     assert moved.keywords == 'b"'
     assert [r.n_fields for r in raw_log.rejected_lines(lines).collect()] == [3]
+
+
+def test_measure_groups_and_labels(spark):
+    from adlens.functions.labels import decode_dimensions
+    from adlens.operators.funnel import auction_measures, engagement_measures, request_measures
+
+    rows = [("a", 1, 3, 1, 1, 1, 1, 7, 2500.0, 1500.0)]
+    log = spark.createDataFrame(rows, SCHEMA).withColumns(
+        {"devicetype": F.lit(2), "client": F.lit(9), "mediatype": F.lit(0)}
+    )
+    r = decode_dimensions(auction_measures(engagement_measures(request_measures(log), "strict"))).collect()[0]
+    assert (r.raw_requests, r.valid_requests, r.ad_requests, r.impressions, r.clicks) == (1, 1, 1, 0, 0)
+    assert (r.bids, r.wins, r.win_amount, r.payment_amount) == (1, 1, 2.5, 1.5)
+    assert (r.device_type, r.os, r.media) == ("平板", "其它", "爱奇艺")
+
+
+def test_custom_taggers_join_the_bag(spark):
+    from functools import partial
+
+    from adlens.operators.tags import event_tags, keyword_tags, os_tags, union_tags
+
+    log = spark.createDataFrame([("s", "abc|spam", 1)], "sessionid string, keywords string, client int")
+    stop = spark.createDataFrame([("spam",)], "word string")
+    bag = union_tags(log, [os_tags, partial(keyword_tags, stop_words=stop)])
+    assert sorted(r.tag for r in bag.collect()) == ["D00010001", "Kabc"]
