@@ -88,21 +88,23 @@ def star_forest(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataF
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, reused: bool = True
+) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 
     ``vertices`` has an ``id`` column and ``edges`` has ``src, dst`` of the
     same type; direction, repeats and self-loops do not matter. Null ids are
-    ignored. A vertex without edges labels itself. Returns ``id, component``,
-    written to the shared folder once so that later uses read the labels
-    instead of repeating the rounds.
+    ignored. A vertex without edges labels itself. Returns ``id, component``.
+    When the caller reads the labels more than once (``reused``), they are
+    written to the shared folder so later reads do not repeat the final join.
     """
     stars = star_forest(edges, max_rounds)
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
     labels = ids.join(stars.withColumnRenamed("child", "id"), "id", "left").select(
         "id", F.coalesce("parent", "id").alias("component")
     )
-    return materialize(labels, "cc-labels")
+    return materialize(labels, "cc-labels") if reused else labels
 
 
 def component_members(components: DataFrame, records: DataFrame) -> DataFrame:

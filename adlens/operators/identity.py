@@ -40,10 +40,14 @@ def identity_edges(log: DataFrame) -> DataFrame:
     return ids.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def identity_components(log: DataFrame) -> DataFrame:
-    """``id, user_id`` for every id seen: the smallest id of its connected component."""
+def identity_components(log: DataFrame, reused: bool = True) -> DataFrame:
+    """``id, user_id`` for every id seen: the smallest id of its connected component.
+
+    ``reused`` keeps the labels in the shared folder for callers that read
+    them more than once.
+    """
     edges = materialize(identity_edges(log), "identity-edges")
-    comps = connected_components(edges.select(F.col("dst").alias("id")), edges)
+    comps = connected_components(edges.select(F.col("dst").alias("id")), edges, reused=reused)
     return comps.select("id", F.col("component").alias("user_id"))
 
 

@@ -10,7 +10,7 @@ from adlens.plans.sql_fragments import components_ctes
 from adlens.sources.tables import read_table
 
 
-def _components(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _components(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     vertices = read_table(spark, tables_dir, "friend_vertices")
     edges = read_table(spark, tables_dir, "friend_edges")
     ids = (
@@ -18,7 +18,7 @@ def _components(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(edges.select(F.col("src").alias("id")))
         .unionByName(edges.select(F.col("dst").alias("id")))
     )
-    return connected_components(ids, edges)
+    return connected_components(ids, edges, reused=reused)
 
 
 def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:

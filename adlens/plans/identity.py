@@ -31,7 +31,7 @@ def identity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every id with its user: the smallest id of its connected component."""
-    return I.identity_components(read_events(spark, tables_dir))
+    return I.identity_components(read_events(spark, tables_dir), reused=False)
 
 
 def identity_component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
