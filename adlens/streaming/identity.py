@@ -36,7 +36,18 @@ def label_versions(spark: SparkSession, state_path: str) -> list[int]:
 
 
 def read_labels(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
-    """The latest label version (older than batch ``before`` when given), or None."""
+    """The latest label version (older than batch ``before`` when given), or None.
+
+    A batch normally finds its predecessor's version directly; the folder is
+    listed only when that version is missing (a batch that wrote no labels).
+    """
+    if before:
+        try:
+            previous = spark.read.schema(LABEL_SCHEMA).parquet(f"{state_path}/batch={before - 1}")
+            previous.inputFiles()
+            return previous
+        except AnalysisException:
+            pass
     versions = [v for v in label_versions(spark, state_path) if before is None or v < before]
     if not versions:
         return None
