@@ -22,7 +22,7 @@ DICTIONARY_BYTES = 1 << 16
 # Documents drawn per language, and bytes taken of each, to fill its dictionary.
 DICTIONARY_DOCS = 100
 EXCERPT_BYTES = 1 << 11
-LEVEL = 1
+LEVEL = 6
 MIN_MARGIN = 0.02
 UNKNOWN = "und"
 
