@@ -28,13 +28,15 @@ def slice_index(value: Column, low: float, span: float, bits: int) -> Column:
     def edge(k: Column) -> Column:
         return k.cast("double") * F.lit(width) + F.lit(low)
 
+    # Values outside the range count as its edges; a null stays null.
+    value = F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(low + span)))
     guess = F.floor((value - F.lit(low)) / F.lit(width))
     fixed = (
         guess
         - F.when(edge(guess) > value, 1).otherwise(0)
         + F.when(edge(guess + 1) <= value, 1).otherwise(0)
     )
-    return F.least(F.greatest(fixed, F.lit(0)), F.lit(n - 1))
+    return F.when(value.isNotNull(), F.least(F.greatest(fixed, F.lit(0)), F.lit(n - 1)))
 
 
 def _bit_counts(precision: int) -> tuple[int, int, int]:
@@ -79,6 +81,7 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "cell", precision
             }
         )
         .withColumn("_gh_code", interleave(F.col("_gh_x"), F.col("_gh_y"), precision))
-        .withColumn(out, base32(F.col("_gh_code"), precision))
+        # element_at with a null index is not null in generated code, so nulls are kept out of it.
+        .withColumn(out, F.when(F.col("_gh_code").isNotNull(), base32(F.col("_gh_code"), precision)))
         .drop("_gh_x", "_gh_y", "_gh_code")
     )

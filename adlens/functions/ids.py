@@ -20,20 +20,26 @@ ID_COLUMNS = [(base + suffix, prefix) for suffix in ID_SUFFIXES for base, prefix
 NO_USER = "其他"
 
 
+def _prefixed_ids() -> list[Column]:
+    """Each id column with its prefix, null where it is blank."""
+    return [F.when(not_blank(F.col(c)), F.concat(F.lit(p), F.col(c))) for c, p in ID_COLUMNS]
+
+
 def device_ids() -> Column:
     """Array of the event's non-blank ids, each prefixed by its kind, in priority order.
 
     Values are neither trimmed nor case-folded; the same value found in two
     columns appears twice. An event with no id gets an empty array.
     """
-    return F.array_compact(
-        F.array(*[F.when(not_blank(F.col(c)), F.concat(F.lit(p), F.col(c))) for c, p in ID_COLUMNS])
-    )
+    return F.array_compact(F.array(*_prefixed_ids()))
 
 
 def first_device_id(ids: Column | None = None) -> Column:
-    """The first id of the list, or null when there is none."""
-    return F.get(device_ids() if ids is None else ids, 0)
+    """The first id of the list, or null when there is none.
+
+    Without a list the columns are tried in turn, up to the first id present.
+    """
+    return F.coalesce(*_prefixed_ids()) if ids is None else F.get(ids, 0)
 
 
 def primary_user_id(ids: Column | None = None) -> Column:

@@ -44,9 +44,9 @@ def located_events(log: DataFrame, keep: list[str] | tuple[str, ...] = ("session
 def with_event_cells(log: DataFrame, out: str = "cell") -> DataFrame:
     """Add ``out``: the event's cell when it is located, else null."""
     df = log.withColumns({"_lon": event_lon(), "_lat": event_lat()})
-    df = with_geohash(df, "_lon", "_lat", "_cell")
     located = in_box(F.col("_lon"), F.col("_lat"))
-    return df.withColumn(out, F.when(located, F.col("_cell"))).drop("_lon", "_lat", "_cell")
+    df = df.withColumns({c: F.when(located, F.col(c)) for c in ("_lon", "_lat")})
+    return with_geohash(df, "_lon", "_lat", out).drop("_lon", "_lat")
 
 
 def assign_cells(points: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
@@ -138,17 +138,13 @@ def refresh_area_cache(cache: DataFrame, wanted_cells: DataFrame, responses: Dat
     (lon, lat), then earliest ``fetched_at``, then smallest body is stored,
     its names joined by ','. Running it again on its own output adds nothing.
     """
-    answered = (
-        assign_cells(parse_area_responses(responses))
+    missing = wanted_cells.select("cell").distinct().join(cache.select("cell"), "cell", "left_anti")
+    asked = assign_cells(responses).join(missing, "cell", "left_semi")
+    new = (
+        asked.select("cell", "lon", "lat", "fetched_at", "body", answer_areas(F.col("body")).alias("areas"))
         .where(F.size("areas") > 0)
         .groupBy("cell")
         .agg(F.min(F.struct("lon", "lat", "fetched_at", "body", "areas")).alias("best"))
-    )
-    new = (
-        wanted_cells.select("cell")
-        .distinct()
-        .join(cache.select("cell"), "cell", "left_anti")
-        .join(answered, "cell")
         .select("cell", F.array_join(F.col("best.areas"), ",").alias("areas"))
     )
     return cache.select("cell", "areas").unionByName(new)

@@ -16,9 +16,10 @@ graph size, not its diameter, so long chains do not need long loops.
 
 Each round is written as Parquet to the session's shared checkpoint folder,
 which cuts the lineage and lets a lost executor resume from the last round. Every step is
-a join or an aggregate with partial aggregation; a hub vertex (a placeholder
-id shared by millions of events) only makes one join key hot, which
-adaptive execution splits. Nothing is collected to the driver.
+a join or an aggregate with partial aggregation. A hub vertex (a placeholder
+id shared by millions of events) makes one join key hot. The smallest
+neighbours are therefore written out before they are joined, so that adaptive
+execution can split that key. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def _oriented(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_parent(e: DataFrame) -> DataFrame:
-    return e.groupBy("child").agg(F.min("parent").alias("m"))
+    return materialize(e.groupBy("child").agg(F.min("parent").alias("m")), "cc-smallest")
 
 
 def large_star(e: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import first_device_id
-from adlens.operators.identity import identity_components
+from adlens.operators.graph import connected_components
+from adlens.operators.identity import identity_components, identity_edges
 from adlens.operators.tags import event_tags
+from adlens.session import materialize
 
 
 def merge_tags(tags: DataFrame, user: str = "user_id") -> DataFrame:
@@ -85,3 +87,57 @@ def merge_day(stored: DataFrame, new_rows: DataFrame, day: str) -> DataFrame:
     replaced by their new rows; everyone else's rows stay as they were."""
     kept = stored.where(F.col("day") == day).join(new_rows.select("user_id"), "user_id", "left_anti")
     return kept.unionByName(new_rows)
+
+
+def _stored_tags(store: DataFrame) -> DataFrame:
+    """``user_id, day, tag, weight`` of every tag entry; null tags are dropped, null weights count 0."""
+    entries = store.select("user_id", "day", F.explode("tags").alias("t"))
+    return entries.select("user_id", "day", "t.tag", F.coalesce("t.weight", F.lit(0)).cast("bigint").alias("weight")).where(
+        F.col("tag").isNotNull()
+    )
+
+
+def day_diff(store: DataFrame, from_day: str, to_day: str) -> DataFrame:
+    """Tags that a user has on exactly one of two days: ``user_id, tag, change, weight, both_days``."""
+    two = store.where(F.col("day").isin(from_day, to_day))
+    before, after = F.col("day") == from_day, F.col("day") == to_day
+    stored = two.groupBy("user_id").agg((F.max(before) & F.max(after)).alias("both_days"))
+    tags = (
+        _stored_tags(two)
+        .groupBy("user_id", "tag")
+        .agg(F.max(before).alias("had"), F.max(after).alias("has"), F.sum("weight").alias("weight"))
+        .where(F.col("had") != F.col("has"))
+    )
+    change = F.when(F.col("has"), "gained").otherwise("lost")
+    return tags.join(stored, tags["user_id"].eqNullSafe(stored["user_id"])).select(
+        tags["user_id"], "tag", change.alias("change"), "weight", "both_days"
+    )
+
+
+def lifetime_profiles(store: DataFrame, log: DataFrame) -> DataFrame:
+    """All stored days merged per user: ``user_id, tag, weight, n_days, first_day, last_day``.
+
+    Users are components over the ids that events and stored rows hold
+    together, so a profile follows its user when a later event gives the user
+    a smaller key. Tags are summed per stored key before the join.
+    """
+    holder = F.coalesce("user_id", F.get(F.array_compact("ids"), 0))
+    kept = store.withColumn("user_id", holder).where(F.col("user_id").isNotNull())
+    together = kept.select(
+        F.col("user_id").alias("src"), F.explode(F.array_union(F.array("user_id"), F.coalesce("ids", F.array("user_id")))).alias("dst")
+    ).where(F.col("dst").isNotNull())
+    edges = materialize(identity_edges(log).unionByName(together).distinct(), "lifetime-edges")
+    users = connected_components(edges.select(F.col("dst").alias("id")), edges).toDF("stored", "user_id")
+    days = _stored_tags(kept).groupBy(F.col("user_id").alias("stored"), "tag", "day").agg(F.sum("weight").alias("weight"))
+    return (
+        days.join(users, "stored")
+        .groupBy("user_id", "tag", "day")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("user_id", "tag")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.count("day").alias("n_days"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+    )

@@ -102,3 +102,43 @@ def app_report(log: DataFrame, apps: DataFrame, rules: str = "regional", fallbac
         *[F.sum(m).cast("bigint").alias(m) for m in COUNT_MEASURES],
         *[F.sum(m).alias(m) for m in MEASURES[len(COUNT_MEASURES):]],
     )
+
+
+def request_day(first_day: str) -> Column:
+    """The day of ``requestdate``, or the bucket of a date that names no day of the report.
+
+    ``empty`` (null or ''), ``zero`` (the year 0000), ``invalid`` (no real
+    yyyy-MM-dd date in front) and ``late`` (before ``first_day``).
+    """
+    day = F.substring("requestdate", 1, 10)
+    real = day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & day.try_cast("date").isNotNull()
+    return (
+        F.when(F.col("requestdate").isNull() | (F.col("requestdate") == ""), "empty")
+        .when(F.col("requestdate").startswith("0000"), "zero")
+        .when(~real, "invalid")
+        .when(day < first_day, "late")
+        .otherwise(day)
+    )
+
+
+def request_day_report(log: DataFrame, first_day: str) -> DataFrame:
+    """The funnel per request day, province and city; every event counts in exactly one row."""
+    return funnel_report(log.withColumn("request_day", request_day(first_day)), ["request_day", "provincename", "cityname"], "regional")
+
+
+def advertiser_billing(log: DataFrame) -> DataFrame:
+    """Auctions won per advertiser and order, with replayed log rows charged once.
+
+    Rows equal in every column are copies of one event. Only winning rows are
+    shuffled, and copies are counted within the scan tasks first.
+    """
+    won = measure_conditions("regional")
+    events = log.where(won["wins"]).groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    again = F.col("_copies") - 1
+    return events.groupBy("advertisersid", "adorderid").agg(
+        F.count(F.lit(1)).alias("wins"),
+        F.sum(won["win_amount"]).alias("win_amount"),
+        F.sum(won["payment_amount"]).alias("payment_amount"),
+        F.sum(again).alias("replayed_wins"),
+        F.sum(won["payment_amount"] * again).alias("replayed_payment"),
+    )

@@ -46,6 +46,16 @@ def profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_text(P.user_profiles(*_inputs(spark, tables_dir)))
 
 
+def profile_day_diff(spark: SparkSession, tables_dir: str, from_day: str = "2026-12-02", to_day: str = DEFAULT_DAY) -> DataFrame:
+    """Tags that each user gained and lost between two stored days."""
+    return P.day_diff(read_table(spark, tables_dir, "profile_store"), from_day, to_day)
+
+
+def lifetime_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasting tag history of each user over all stored days."""
+    return P.lifetime_profiles(read_table(spark, tables_dir, "profile_store"), read_events(spark, tables_dir))
+
+
 def daily_profile_upsert(
     spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, store_path: str | None = None
 ) -> DataFrame:

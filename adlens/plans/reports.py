@@ -38,6 +38,16 @@ def region_funnel_report(spark: SparkSession, tables_dir: str, report_dir: str |
     return _with_text(spark, report, ["provincename", "cityname"], "region-funnel-report", report_dir)
 
 
+def funnel_by_request_day(spark: SparkSession, tables_dir: str, first_day: str = "2026-12-01") -> DataFrame:
+    """Funnel per request day and region; undated, late and unreadable rows have buckets of their own."""
+    return reports.request_day_report(read_events(spark, tables_dir), first_day)
+
+
+def advertiser_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins and spend per advertiser and order, each replayed log row charged once."""
+    return reports.advertiser_billing(read_events(spark, tables_dir))
+
+
 def carrier_funnel_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Funnel per carrier name (ispname), terminal rules; also written as text."""
     report = reports.carrier_report(read_events(spark, tables_dir))

@@ -14,7 +14,8 @@ from adlens.streaming import identity as stream_identity
 from adlens.streaming import region_funnel
 from adlens.streaming.sources import event_stream
 
-EVENTS_FILE_PATTERN = "ad_events.parquet"
+# A pattern that names the table both as a single file and as a folder of files.
+EVENTS_TABLE = "{ad_events}.parquet"
 
 
 def _finish(query) -> None:
@@ -28,12 +29,11 @@ def stream_region_funnel(
     tables_dir: str,
     table_path: str | None = None,
     checkpoint_path: str | None = None,
-    pattern: str = EVENTS_FILE_PATTERN,
 ) -> DataFrame:
     """Keep the province and city funnel current over the event stream; return the report."""
     table_path = table_path or scratch_path(spark, "region-funnel-table")
     checkpoint_path = checkpoint_path or scratch_path(spark, "region-funnel-checkpoint")
-    events = event_stream(spark, tables_dir, pattern)
+    events = event_stream(spark, f"{tables_dir}/{EVENTS_TABLE}")
     _finish(region_funnel.start_region_funnel(events, table_path, checkpoint_path))
     return region_funnel.read_region_funnel(spark, table_path)
 
@@ -43,12 +43,11 @@ def stream_identity_components(
     tables_dir: str,
     state_path: str | None = None,
     checkpoint_path: str | None = None,
-    pattern: str = EVENTS_FILE_PATTERN,
 ) -> DataFrame:
     """Merge device-id components as events stream in; return the current labels."""
     state_path = state_path or scratch_path(spark, "identity-labels")
     checkpoint_path = checkpoint_path or scratch_path(spark, "identity-checkpoint")
-    events = event_stream(spark, tables_dir, pattern)
+    events = event_stream(spark, f"{tables_dir}/{EVENTS_TABLE}")
     _finish(stream_identity.start_identity_components(events, state_path, checkpoint_path))
     labels = stream_identity.read_labels(spark, state_path)
     if labels is None:

@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
+    elif sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-"))
     else:
         raise RuntimeError(
@@ -44,8 +44,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     executor costs a re-read rather than a recomputation from scratch, and
     iterative jobs keep short plans. The plan runs once (a reliable RDD
     checkpoint would run it twice), and the read-back carries real file
-    sizes for adaptive execution. The files stay in the shared folder with
-    the session's other checkpoints.
+    sizes for adaptive execution. All files of an application lie in one
+    folder under the shared one; remove it, or let the storage expire it, once
+    the application has ended.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)

@@ -2,14 +2,16 @@
 
 Running totals per key live in Spark's state store, which is checkpointed
 with the stream's offsets. Each micro-batch publishes the whole current
-report (bounded by the number of regions) over the output table. A batch
-replayed after a failure publishes the same report again, so a restart
-neither loses nor double-counts rows.
+report (bounded by the number of regions) as a version of its own, in one file
+that appears at once; readers take the latest. A batch replayed after a failure
+publishes the same version again, so a restart neither loses nor double-counts
+rows, and a report stays readable throughout.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.operators.funnel import MEASURES, funnel_report
@@ -29,7 +31,8 @@ def start_region_funnel(
     report = funnel_report(events, REGION_KEYS, "regional")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*REGION_KEYS, *MEASURES).write.mode("overwrite").parquet(table_path)
+        report = batch.select(*REGION_KEYS, *MEASURES).coalesce(1)
+        report.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
 
     writer = (
         report.writeStream.outputMode("complete")
@@ -41,4 +44,6 @@ def start_region_funnel(
 
 def read_region_funnel(spark: SparkSession, table_path: str) -> DataFrame:
     """The report as last published."""
-    return spark.read.parquet(table_path).select(*REGION_KEYS, *MEASURES)
+    versions = spark.read.parquet(table_path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).select(*REGION_KEYS, *MEASURES)

@@ -45,7 +45,7 @@ def _bisect_geohash(lon, lat, precision=6):
 
 def test_geohash_matches_bisection_including_cell_edges(spark):
     w_lon, w_lat = 360 / 2**15, 180 / 2**15
-    points = [(116.310003, 39.991957), (73.0, 3.0), (136.0, 52.999), (90.0, 45.0), (121.5, 31.2)]
+    points = [(104.0657, 30.6595), (73.0, 3.0), (136.0, 52.999), (90.0, 45.0), (121.5, 31.2)]
     # points exactly on cell edges and one unit in the last place either side
     import math
 
@@ -91,18 +91,18 @@ def test_answer_areas_cases(spark):
 
 
 def test_cache_refresh_is_idempotent(spark):
-    cache = spark.createDataFrame([("wx4ew8", "Old")], "cell string, areas string")
+    cache = spark.createDataFrame([("wm6n2j", "Old")], "cell string, areas string")
     # made-up answers: two for one new cell, one for a cached cell
     responses = spark.createDataFrame(
         [
             (121.5, 31.2, '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"Later"}]}}}', "2026-11-02"),
             (121.5, 31.2, '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"First"}]}}}', "2026-11-01"),
-            (116.310003, 39.991957, '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"New"}]}}}', "2026-11-01"),
+            (104.0657, 30.6595, '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"New"}]}}}', "2026-11-01"),
         ],
         "lon double, lat double, body string, fetched_at string",
     ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
-    wanted = spark.createDataFrame([("wtw3kz",), ("wx4ew8",)], "cell string")
+    wanted = spark.createDataFrame([("wtw3kz",), ("wm6n2j",)], "cell string")
     once = geo.refresh_area_cache(cache, wanted, responses)
-    assert sorted(map(tuple, once.collect())) == [("wtw3kz", "First"), ("wx4ew8", "Old")]
+    assert sorted(map(tuple, once.collect())) == [("wm6n2j", "Old"), ("wtw3kz", "First")]
     twice = geo.refresh_area_cache(once, wanted, responses)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))

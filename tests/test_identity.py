@@ -100,14 +100,13 @@ def test_friend_group_members(spark, data_root, tables):
     assert_same_rows(got.collect(), expected, "friend_group_members")
 
 
-def test_three_star_friend_graph(spark):
-    # twelve made-up vertices joined by three stars
-    edges = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
+def test_ring_tail_and_pair(spark):
+    # A made-up graph: the ring 30-70-50-90 with the tail 90-20-80, the pair 40-60, and 10 alone.
+    edges = [(30, 70), (70, 50), (50, 90), (90, 30), (20, 90), (80, 20), (60, 40), (10, 10)]
     e = spark.createDataFrame(edges, "src long, dst long")
-    v = spark.createDataFrame([(i,) for i in (1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158)], "id long")
+    v = spark.createDataFrame([(i,) for i in range(10, 100, 10)], "id long")
     got = dict(map(tuple, connected_components(v, e).collect()))
-    assert {k for k, c in got.items() if c == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, c in got.items() if c == 5} == {5, 7, 158}
+    assert got == {10: 10, 20: 20, 30: 20, 50: 20, 70: 20, 80: 20, 90: 20, 40: 40, 60: 40}
 
 
 def test_long_chain_and_random_graph(spark):

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from adlens.operators import identity as I
 from adlens.operators import lookups
+from adlens.operators.apps import resolve_app_names
+from adlens.operators.graph import large_star, small_star
+from adlens.operators.tags import filter_keywords
 from adlens.operators import profiles as P
 from adlens.operators import reports as R
 from adlens.sources.dictionaries import app_dictionary, stop_words
@@ -88,3 +91,26 @@ def test_skew_split_joins_give_the_same_results(spark, data_root, hot_log, skewe
         lookups.BROADCAST_ROW_LIMIT = 0
     for k in skewed:
         assert_same_rows(skewed[k], normal[k], k)
+
+
+def _plan_after_run(df) -> str:
+    """The plan that adaptive execution settled on."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString()
+
+
+def test_hot_keys_are_split_past_the_broadcast_bound(spark, data_root, hot_log, skewed_shuffles):
+    apps, stop, _ = _side(spark, data_root)
+    hot = hot_log.repartition(8)
+    assert "skew=true" in _plan_after_run(resolve_app_names(hot.select("sessionid", "appid", "appname"), apps))
+    words = hot.withColumn("keywords", F.lit("hotword|rare"))
+    assert "skew=true" in _plan_after_run(filter_keywords(words, stop))
+
+
+def test_hub_vertex_is_split_in_both_star_steps(spark, skewed_shuffles):
+    # A made-up graph in which one hub holds most edges, as a parent and as a child.
+    pairs = [(n, 500_000) for n in range(500_001, 520_000)] + [(500_000, n) for n in range(20_000)] + [(n + 1, n) for n in range(900_000, 903_000)]
+    edges = spark.createDataFrame(pairs, "child long, parent long").repartition(8)
+    assert "skew=true" in _plan_after_run(large_star(edges))
+    assert "skew=true" in _plan_after_run(small_star(edges))

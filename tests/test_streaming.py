@@ -70,3 +70,12 @@ def test_stream_jobs_match_batch_jobs(spark, data_root, tables):
     assert sorted(map(tuple, streams.stream_identity_components(spark, tables_dir).collect())) == sorted(
         map(tuple, identity_components(log).collect())
     )
+
+
+def test_stream_jobs_read_a_table_of_many_files(spark, data_root, out_dir):
+    log = spark.read.parquet(f"{data_root}/sf0.001/ad_events.parquet")
+    log.repartition(4).write.parquet(f"{out_dir}/ad_events.parquet")
+    assert_same_rows(streams.stream_region_funnel(spark, out_dir).collect(), region_report(log).collect(), "stream_region_funnel")
+    assert sorted(map(tuple, streams.stream_identity_components(spark, out_dir).collect())) == sorted(
+        map(tuple, identity_components(log).collect())
+    )
