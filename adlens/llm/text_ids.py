@@ -22,7 +22,7 @@ from adlens.llm.text_hash import LOWER, SPACE, SliceHashes, text_blocks
 
 # Words after which a table is emptied, to bound memory, and bytes looked up at a time.
 KNOWN_WORDS = 1_500_000
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -71,7 +71,6 @@ class Vocabulary:
         self.keys = np.full(1, np.iinfo(np.uint64).max, dtype=np.uint64)
         self.begin, self.size = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
-        self.piece_ids: dict[str, list[int]] = {}
 
     def plain_pieces(self, word: str) -> list[str] | None:
         """The word's pieces by the fast pattern, or None if the library must cut it."""
@@ -93,9 +92,8 @@ class Vocabulary:
 
     def _encode_new(self, words: list[str]) -> list[list[int]]:
         cut = [self._cut(word) for word in words]
-        new = list({p for pieces in cut for p in pieces if isinstance(p, str) and p not in self.piece_ids})
-        self.piece_ids.update(zip(new, self.encode_words(new), strict=True))
-        known = self.piece_ids
+        new = list({p for pieces in cut for p in pieces if isinstance(p, str)})
+        known = dict(zip(new, self.encode_words(new), strict=True))
         return [[i for p in pieces for i in (known[p] if isinstance(p, str) else (p,))] for pieces in cut]
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
