@@ -93,5 +93,7 @@ def pack(docs: DataFrame, path: str, length: int = LENGTH, end_id: int = END_ID,
         group["offset"] = placed["offset"]
         return group.drop(columns="group")
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit("packing"), *pieces.columns), F.lit(groups)))
+    # The place in the written pieces spreads equal rows over all groups, and a task run again deals alike.
+    place = F.monotonically_increasing_id()
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(place, *pieces.columns), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(pack_group, columns + ", sequence_id long, offset long")

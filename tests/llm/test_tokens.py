@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -106,3 +106,10 @@ def test_token_files(spark, out_dir, monkeypatch):
     assert sorted(map(tuple, found)) == want
     token_files.write_token_files(spark.createDataFrame([], SCHEMA), BYTE, f"{out_dir}/none")
     assert token_files.token_file_index(spark, f"{out_dir}/none").count() == 0
+
+
+def test_equal_rows_are_packed_in_many_groups(spark):
+    rows = [(None, "the same text", None, None, None, None)] * 400
+    found = packing.pack(spark.createDataFrame(rows, SCHEMA), WORD, length=16, group_pieces=20).collect()
+    in_group = Counter(r["sequence_id"] // 1_000_040 for r in found)
+    assert len(found) == 400 and len(in_group) > 15 and max(in_group.values()) < 50
