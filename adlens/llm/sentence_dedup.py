@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from adlens.llm.text_hash import LOWER, SliceHashes, text_blocks, word_places
 from adlens.operators.lookups import bounded_broadcast
@@ -33,10 +34,14 @@ _STOPS = np.zeros(256, dtype=bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
 
 
-def _texts(docs: DataFrame) -> DataFrame:
+_CUT_COLUMNS = [StructField("kept_text", StringType()), StructField("n_sentences", LongType()), StructField("n_removed", LongType())]
+
+
+def _identity() -> list[Column]:
+    """``id, row_key, text`` without nulls; rows equal in the first two count as one document."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     smallest = F.lit(-(2**63)).cast("long")
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), smallest).alias("id"), F.xxhash64(text).alias("row_key"), text.alias("text"))
+    return [F.coalesce(F.col("doc_id").cast("long"), smallest).alias("id"), F.xxhash64(text).alias("row_key"), text.alias("text")]
 
 
 def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +83,7 @@ def _runs(batches: Iterator[pa.RecordBatch], span: int, min_words: int) -> Itera
 
 def repeated_runs(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
     """Per text, the places of its sentence runs that occurred before: ``id, row_key, places``."""
-    runs = _texts(docs).mapInArrow(lambda b: _runs(b, span, min_words), "id long, row_key long, place int, run long")
+    runs = docs.select(*_identity()).mapInArrow(lambda b: _runs(b, span, min_words), "id long, row_key long, place int, run long")
     here = F.struct(*ROW, "place")
     first = runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("run", "first")
     return (
@@ -113,11 +118,7 @@ def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatc
 def remove_repeated_sentences(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document: ``row`` (all its columns), ``kept_text, n_sentences, n_removed``."""
     found = materialize(repeated_runs(docs, span, min_words), "repeated-runs")
-    row = F.struct("*").alias("row")
-    keyed = docs.select(row, *(F.col(c) for c in ())).select("row", "row.doc_id", "row.text")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    smallest = F.lit(-(2**63)).cast("long")
-    keyed = keyed.select("row", F.coalesce(F.col("doc_id").cast("long"), smallest).alias("id"), F.xxhash64(text).alias("row_key"), text.alias("text"))
-    joined = keyed.join(bounded_broadcast(found), ROW, "left").select("row", "text", "places")
-    schema = f"row {docs.select(row).schema['row'].dataType.simpleString()}, kept_text string, n_sentences long, n_removed long"
+    rows = docs.select(F.struct("*").alias("row"), *_identity())
+    joined = rows.join(bounded_broadcast(found), ROW, "left").select("row", "text", "places")
+    schema = StructType([StructField("row", rows.schema["row"].dataType), *_CUT_COLUMNS])
     return joined.mapInArrow(lambda b: _cut(b, span), schema)

@@ -34,4 +34,6 @@ def test_removed_sentences(spark):
         assert r["kept_text"].split() == " ".join(kept).split()
     everything = sentence_dedup.remove_repeated_sentences(spark.createDataFrame(documents(), SCHEMA))
     assert everything.count() == len(documents())
+    renamed = sentence_dedup.remove_repeated_sentences(docs.withColumnRenamed("lang", "spoken: language"))
+    assert renamed.select("row.`spoken: language`").count() == len(rows)
     assert sentence_dedup.remove_repeated_sentences(spark.createDataFrame([], SCHEMA)).count() == 0
