@@ -49,7 +49,4 @@ def stream_identity_components(
     checkpoint_path = checkpoint_path or scratch_path(spark, "identity-checkpoint")
     events = event_stream(spark, f"{tables_dir}/{EVENTS_TABLE}")
     _finish(stream_identity.start_identity_components(events, state_path, checkpoint_path))
-    labels = stream_identity.read_labels(spark, state_path)
-    if labels is None:
-        return spark.createDataFrame([], stream_identity.LABEL_SCHEMA)
-    return labels
+    return stream_identity.read_labels(spark, state_path)

@@ -1,18 +1,22 @@
 """Device-id components merged incrementally as events stream in.
 
-The labels (``id, user_id``) are kept as one version per micro-batch,
-partitioned by ``batch``. A batch reads the latest earlier version, finds
-the components its new links touch, recomputes components over those
-components' members plus the new links only, and writes the new version:
-untouched labels are carried over unchanged. A batch replayed after a
-failure rewrites its own version from the same inputs, so restarts change
-nothing. Old versions are kept; expiring them is left to the operator.
+Two tables are kept, both partitioned by micro-batch and only ever appended to:
+
+* ``ids`` (``id, user_id``): every id once, with the user it belonged to when
+  it was first seen.
+* ``links`` (``user_id, linked_to``): users that later turned out to be one.
+
+A batch replaces the ends of its links by their stored users, finds the
+components of these pairs alone, and writes its new ids and new user links. What
+it writes follows the size of the batch, not that of the graph. The current
+labels are the ids with the components of the user links applied.
+
+A batch reads only what earlier batches wrote. Replayed after a failure, it
+appends the same rows again, which readers merge.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,55 +24,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adlens.operators.graph import connected_components
 from adlens.operators.identity import identity_edges
+from adlens.operators.lookups import bounded_broadcast
+from adlens.session import materialize
 from adlens.streaming.sources import run
 
-LABEL_SCHEMA = "id string, user_id string"
-_VERSION = re.compile(r"/batch=(\d+)/")
+IDS = "ids"
+LINKS = "links"
+_COLUMNS = {IDS: ("id", "user_id"), LINKS: ("user_id", "linked_to")}
 
 
-def label_versions(spark: SparkSession, state_path: str) -> list[int]:
-    """Batch ids of the label versions stored under ``state_path`` (from file listing only)."""
+def read_state(spark: SparkSession, state_path: str, table: str) -> DataFrame:
+    """The rows of ``ids`` or ``links`` with their ``batch``; none before the first batch."""
+    schema = ", ".join(f"{c} string" for c in _COLUMNS[table]) + ", batch long"
     try:
-        files = spark.read.parquet(state_path).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
-
-
-def read_labels(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
-    """The latest label version (older than batch ``before`` when given), or None.
-
-    A batch normally finds its predecessor's version directly; the folder is
-    listed only when that version is missing (a batch that wrote no labels).
-    """
-    if before:
-        try:
-            previous = spark.read.schema(LABEL_SCHEMA).parquet(f"{state_path}/batch={before - 1}")
-            previous.inputFiles()
-            return previous
-        except AnalysisException:
-            pass
-    versions = [v for v in label_versions(spark, state_path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(LABEL_SCHEMA).parquet(f"{state_path}/batch={versions[-1]}")
-
-
-def merge_links(previous: DataFrame | None, new_edges: DataFrame) -> DataFrame:
-    """Labels after adding ``new_edges`` (``src, dst``) to the components in ``previous``."""
-    if previous is None:
-        edges = new_edges
-        comps = connected_components(edges.select(F.col("dst").alias("id")).unionByName(
-            edges.select(F.col("src").alias("id"))), edges)
-        return comps.select("id", F.col("component").alias("user_id"))
-    touched_ids = new_edges.select(F.col("src").alias("id")).unionByName(new_edges.select(F.col("dst").alias("id")))
-    touched_users = previous.join(touched_ids, "id", "left_semi").select("user_id").distinct()
-    affected = previous.join(touched_users, "user_id", "left_semi")
-    edges = new_edges.unionByName(affected.select(F.col("id").alias("src"), F.col("user_id").alias("dst")))
-    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
-    relabeled = connected_components(vertices, edges).select("id", F.col("component").alias("user_id"))
-    unchanged = previous.join(touched_users, "user_id", "left_anti").select("id", "user_id")
-    return unchanged.unionByName(relabeled)
+        return spark.read.schema(schema).parquet(f"{state_path}/{table}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _append(rows: DataFrame, state_path: str, table: str, batch_id: int) -> None:
+    rows = rows.select(*_COLUMNS[table], F.lit(batch_id).cast("long").alias("batch"))
+    rows.write.mode("append").partitionBy("batch").parquet(f"{state_path}/{table}")
+
+
+def read_labels(spark: SparkSession, state_path: str) -> DataFrame:
+    """The current ``id, user_id`` of every id seen: the smallest id of its component."""
+    ids = read_state(spark, state_path, IDS).groupBy("id").agg(F.min("user_id").alias("first_user"))
+    links = read_state(spark, state_path, LINKS).select(F.col("user_id").alias("src"), F.col("linked_to").alias("dst")).distinct()
+    linked = links.select(F.explode(F.array("src", "dst")).alias("id"))
+    users = connected_components(linked, links).select(F.col("id").alias("first_user"), "component")
+    return ids.join(bounded_broadcast(users), "first_user", "left").select(
+        "id", F.coalesce("component", "first_user").alias("user_id")
+    )
+
+
+def merge_links(spark: SparkSession, state_path: str, new_edges: DataFrame, batch_id: int) -> None:
+    """Add the links ``src, dst`` of batch ``batch_id`` to the stored components."""
+    edges = materialize(new_edges, "batch-links")
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    earlier = read_state(spark, state_path, IDS).where(F.col("batch") < batch_id)
+    stored = earlier.join(bounded_broadcast(ends), "id", "left_semi").groupBy("id").agg(F.min("user_id").alias("user_id"))
+    known = ends.join(stored, "id", "left").select("id", F.coalesce("user_id", "id").alias("user"), F.col("user_id").isNull().alias("new"))
+    known = materialize(known, "batch-ids")
+
+    user_of = bounded_broadcast(known.select("id", "user"))
+    pairs = edges.join(user_of.toDF("src", "src_user"), "src").join(user_of.toDF("dst", "dst_user"), "dst")
+    users = connected_components(
+        known.select(F.col("user").alias("id")), pairs.select(F.col("src_user").alias("src"), F.col("dst_user").alias("dst"))
+    ).toDF("user", "component")
+    labelled = known.join(users, "user")
+
+    new_ids = labelled.where("new").select("id", F.col("component").alias("user_id"))
+    _append(new_ids, state_path, IDS, batch_id)
+    moved = labelled.where("not new and user != component").select(F.col("user").alias("user_id"), F.col("component").alias("linked_to"))
+    links = read_state(spark, state_path, LINKS).where(F.col("batch") < batch_id)
+    _append(moved.distinct().join(links, ["user_id", "linked_to"], "left_anti"), state_path, LINKS, batch_id)
 
 
 def start_identity_components(
@@ -81,15 +93,7 @@ def start_identity_components(
     """Start merging the identity graph of ``events`` (a streaming DataFrame)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        labels = merge_links(read_labels(spark, state_path, before=batch_id), identity_edges(batch))
-        (
-            labels.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(state_path)
-        )
+        merge_links(batch.sparkSession, state_path, identity_edges(batch), batch_id)
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     return run(writer, available_now, processing_time)

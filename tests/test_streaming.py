@@ -57,7 +57,32 @@ def test_identity_stream_survives_restart(spark, data_root, event_files, out_dir
     got = sorted(map(tuple, stream_identity.read_labels(spark, state).collect()))
     expected = sorted(map(tuple, identity_components(spark.read.parquet(f"{data_root}/sf0.01/ad_events.parquet")).collect()))
     assert got == expected
-    assert len(stream_identity.label_versions(spark, state)) == 4
+
+
+def test_identity_batches_write_only_what_is_new(spark, out_dir):
+    # Ids made up for the test: two users, then a link between them with one new id.
+    def add(edges, batch):
+        stream_identity.merge_links(spark, out_dir, spark.createDataFrame(edges, "src string, dst string"), batch)
+
+    def written(table, batch):
+        rows = stream_identity.read_state(spark, out_dir, table).where(f"batch = {batch}").drop("batch")
+        return sorted(map(tuple, rows.distinct().collect()))
+
+    def labels():
+        return dict(map(tuple, stream_identity.read_labels(spark, out_dir).collect()))
+
+    assert labels() == {}
+    add([("b", "b"), ("b", "c"), ("b", "d"), ("m", "n"), ("m", "m"), ("z", "z")], 0)
+    assert labels() == {"b": "b", "c": "b", "d": "b", "m": "m", "n": "m", "z": "z"}
+    joined = {"a": "a", "b": "a", "c": "a", "d": "a", "m": "a", "n": "a", "z": "z"}
+    for _ in range(2):  # the second time as after a failure
+        add([("n", "d"), ("n", "a"), ("z", "z")], 1)
+        assert written("ids", 1) == [("a", "a")]
+        assert written("links", 1) == [("b", "a"), ("m", "a")]
+        assert labels() == joined
+    add([("n", "d"), ("n", "a")], 2)
+    assert written("ids", 2) == written("links", 2) == []
+    assert labels() == joined
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
