@@ -121,14 +121,12 @@ def judge(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame
 
 def keep_good(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """The documents that pass the rules and come from no rejected host, with all their columns."""
-    measured = measure(docs)
+    # Written once: the measures cost far more than reading the rows back for the second use.
+    measured = materialize(measure(docs).select("row", "base_failed"), "measured-rows")
     hosts = measured.select(F.col("row.source").alias("host"), "base_failed")
     bad = materialize(rejected_hosts(hosts, max_failures).select(F.col("host").alias("bad_host")), "bad-hosts")
-    # Spark does not move a filter below a column that depends on a row's place.
-    # It would otherwise copy the measures into the filter, level by level.
-    measured = measured.withColumn("place", F.monotonically_increasing_id())
     return (
-        measured.where(~F.col("base_failed") & (F.col("place") >= 0))
+        measured.where(~F.col("base_failed"))
         .join(bounded_broadcast(bad), F.col("row.source").eqNullSafe(F.col("bad_host")), "left_anti")
         .select("row.*")
     )
