@@ -3,7 +3,9 @@
 Every run of ``SPAN`` consecutive sentences is hashed (words only, A-Z
 lower-cased, so spacing does not matter) and joined over the whole corpus. The
 first occurrence, by ``doc_id`` and place, stays. Sentences covered by any later
-occurrence are removed. A text of fewer sentences is one run.
+occurrence are removed. A text of fewer sentences is one run. Fewer sentences
+within a text are a run too if they hold ``LONG_WORDS`` words: one or two long
+sentences can be a passage of their own.
 
 A sentence ends at ``.``, ``!`` or ``?`` before white space, and at each line
 end. Runs of fewer than ``MIN_WORDS`` words are too common to judge and count
@@ -28,6 +30,7 @@ from adlens.session import materialize
 
 SPAN = 3
 MIN_WORDS = 12
+LONG_WORDS = 25
 ROW = ["id", "row_key"]
 
 _STOPS = np.zeros(256, dtype=bool)
@@ -56,45 +59,56 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return start, first, np.searchsorted(first, bounds)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], span: int, min_words: int) -> Iterator[pa.RecordBatch]:
+def _run_places(first: np.ndarray, bounds: np.ndarray, span: int, min_words: int, long_words: int) -> tuple[np.ndarray, ...]:
+    """Text, first sentence and end of every run to compare; sentences are numbered over all texts."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    begin, end, a = bounds[text], bounds[text + 1], np.arange(len(text))
+    runs = []
+    for n in range(1, span + 1):
+        b = np.minimum(a + n, end)
+        least = np.where((n == span) | (a == begin) & (b == end), min_words, long_words)
+        fits = (a + n <= end) & (first[b] - first[a] >= least)
+        runs.append((a[fits], b[fits]))
+    a, b = map(np.concatenate, zip(*runs, strict=True))
+    return text[a], a, b
+
+
+def _runs(batches: Iterator[pa.RecordBatch], span: int, min_words: int, long_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_blocks(batch["text"]):
             start, end, _ = word_places(data, offsets)
             _, first, bounds = _sentences(data, offsets)
-            count = np.diff(bounds)
-            runs = np.where(count > 0, np.maximum(count - span + 1, 1), 0)
-            text = np.repeat(np.arange(len(count)), runs)
-            place = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
-            a = first[bounds[text] + place] if len(text) else np.zeros(0, np.int64)
-            b = first[np.minimum(bounds[text] + place + span, bounds[text + 1])] if len(text) else a
+            text, a, b = _run_places(first, bounds, span, min_words, long_words)
             words = SliceHashes(SliceHashes(LOWER[data]).of(start, end))
-            long_ = b - a >= min_words
-            rows = pa.array(row + text[long_])
+            rows = pa.array(row + text)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"].take(rows),
                     batch["row_key"].take(rows),
-                    pa.array(place[long_].astype(np.int32)),
-                    pa.array(words.of(a[long_], b[long_]).view(np.int64)),
+                    pa.array((a - bounds[text]).astype(np.int32)),
+                    pa.array((b - a).astype(np.int32)),
+                    pa.array(words.of(first[a], first[b]).view(np.int64)),
                 ],
-                [*ROW, "place", "run"],
+                [*ROW, "place", "size", "run"],
             )
 
 
-def repeated_runs(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per text, the places of its sentence runs that occurred before: ``id, row_key, places``."""
-    runs = docs.select(*_identity()).mapInArrow(lambda b: _runs(b, span, min_words), "id long, row_key long, place int, run long")
+def repeated_runs(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS, long_words: int = LONG_WORDS) -> DataFrame:
+    """Per text, place and size of its sentence runs that occurred before: ``id, row_key, places``."""
+    runs = docs.select(*_identity()).mapInArrow(
+        lambda b: _runs(b, span, min_words, long_words), "id long, row_key long, place int, size int, run long"
+    )
     here = F.struct(*ROW, "place")
     first = runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("run", "first")
     return (
         runs.join(materialize(first, "first-runs"), "run")
         .where(here != F.col("first"))
         .groupBy(*ROW)
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_set(F.struct("place", "size")).alias("places"))
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by what stays of it, and count sentences and removed ones."""
     for batch in batches:
         places, kept, total, removed = batch["places"].to_pylist(), [], [], []
@@ -105,7 +119,7 @@ def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatc
                 n = int(bounds[d + 1] - bounds[d])
                 gone = np.zeros(n, dtype=bool)
                 for p in places[row + d] or ():
-                    gone[p : p + span] = True
+                    gone[p["place"] : p["place"] + p["size"]] = True
                 # A sentence reaches to the start of the next one.
                 edges = [offsets[d], *at[bounds[d] + 1 : bounds[d + 1]], offsets[d + 1]]
                 kept.append(b"".join(data[edges[k] : edges[k + 1]].tobytes() for k in np.flatnonzero(~gone)).decode())
@@ -115,10 +129,10 @@ def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", "kept_text", "n_sentences", "n_removed"])
 
 
-def remove_repeated_sentences(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_sentences(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS, long_words: int = LONG_WORDS) -> DataFrame:
     """One row per document: ``row`` (all its columns), ``kept_text, n_sentences, n_removed``."""
-    found = materialize(repeated_runs(docs, span, min_words), "repeated-runs")
+    found = materialize(repeated_runs(docs, span, min_words, long_words), "repeated-runs")
     rows = docs.select(F.struct("*").alias("row"), *_identity())
     joined = rows.join(bounded_broadcast(found), ROW, "left").select("row", "text", "places")
     schema = StructType([StructField("row", rows.schema["row"].dataType), *_CUT_COLUMNS])
-    return joined.mapInArrow(lambda b: _cut(b, span), schema)
+    return joined.mapInArrow(_cut, schema)

@@ -20,11 +20,12 @@ def test_removed_sentences(spark):
     rows = [r for r in documents() if r[0] is not None][:-2] + [(2000 + i, t, None, None, None, None) for i, t in enumerate(extra)]
     cut, runs = {r[0]: sentences(r[1]) for r in rows}, defaultdict(list)
     for doc_id in sorted(cut):
-        for k in range(max(len(cut[doc_id]) - 2, min(len(cut[doc_id]), 1))):
-            words = re.findall(r"[^\x20\x09-\x0D]+", " ".join(cut[doc_id][k : k + 3]))
-            if len(words) >= 12:
-                runs[tuple("".join(c.lower() if c.isascii() else c for c in w) for w in words)].append((doc_id, k))
-    gone = {(d, k + j) for places in runs.values() for d, k in places[1:] for j in range(3) if k + j < len(cut[d])}
+        count = len(cut[doc_id])
+        for k, n in ((k, n) for k in range(count) for n in (1, 2, 3) if k + n <= count):
+            words = re.findall(r"[^\x20\x09-\x0D]+", " ".join(cut[doc_id][k : k + n]))
+            if len(words) >= (12 if n in (3, count) else 25):
+                runs[tuple("".join(c.lower() if c.isascii() else c for c in w) for w in words)].append((doc_id, k, n))
+    gone = {(d, k + j) for places in runs.values() for d, k, n in places[1:] for j in range(n)}
     docs = spark.createDataFrame(rows, SCHEMA)
     found = sentence_dedup.remove_repeated_sentences(docs).select("row.doc_id", "n_sentences", "n_removed", "kept_text").collect()
     assert len(found) == len(rows) and len(gone) > 60
@@ -37,3 +38,16 @@ def test_removed_sentences(spark):
     renamed = sentence_dedup.remove_repeated_sentences(docs.withColumnRenamed("lang", "spoken: language"))
     assert renamed.select("row.`spoken: language`").count() == len(rows)
     assert sentence_dedup.remove_repeated_sentences(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def kept(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sentence_dedup.remove_repeated_sentences(docs).select("row.doc_id", "kept_text").collect()
+    return [" ".join(r["kept_text"].split()) for r in sorted(found)]
+
+
+def test_passages_of_one_or_two_long_sentences(spark):
+    one = " ".join(f"a{k}" for k in range(55)) + "."
+    two = " ".join(f"b{k}" for k in range(45)) + ". " + " ".join(f"c{k}" for k in range(8)) + "."
+    texts = [f"First {i} here. Second {i}. {p} Third {i}. Fourth {i}." for i, p in enumerate([one, one, two, two])]
+    assert kept(spark, texts) == [texts[0], "First 1 here. Second 1. Third 1. Fourth 1.", texts[2], "First 3 here. Second 3. Third 3. Fourth 3."]
