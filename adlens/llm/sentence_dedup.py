@@ -5,13 +5,14 @@ lower-cased, so spacing does not matter) and joined over the whole corpus. The
 first occurrence, by ``doc_id`` and place, stays. Sentences covered by any later
 occurrence are removed. A text of fewer sentences is one run. Fewer sentences
 within a text are a run too if they hold ``LONG_WORDS`` words: one or two long
-sentences can be a passage of their own.
+sentences can be a passage of their own. A run of fewer than ``MIN_WORDS`` words
+is too common to judge, so it is lengthened by further sentences, those after it
+and those before it, until it holds as many. Lists and verse are found that way.
 
 A sentence ends at ``.``, ``!`` or ``?`` before white space, and at each line
-end. Runs of fewer than ``MIN_WORDS`` words are too common to judge and count
-for nothing. Null and blank texts have no sentences. Rows that repeat both
-``doc_id`` and text count as one document and get the same result. A null
-``doc_id`` sorts first.
+end. Texts of fewer than ``MIN_WORDS`` words stay whole. Null and blank texts have
+no sentences. Rows that repeat both ``doc_id`` and text count as one document and
+get the same result. A null ``doc_id`` sorts first.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from adlens.llm.suffix_dedup import merged_spans
 from adlens.llm.text_hash import LOWER, SliceHashes, text_blocks, word_places
 from adlens.operators.lookups import bounded_broadcast
 from adlens.session import materialize
@@ -69,6 +71,14 @@ def _run_places(first: np.ndarray, bounds: np.ndarray, span: int, min_words: int
         least = np.where((n == span) | (a == begin) & (b == end), min_words, long_words)
         fits = (a + n <= end) & (first[b] - first[a] >= least)
         runs.append((a[fits], b[fits]))
+    # Short runs grow to both sides: only so is a passage covered up to its first and last sentence.
+    b = np.searchsorted(first, first[a] + min_words)
+    fits = (b > a + span) & (b <= end)
+    runs.append((a[fits], b[fits]))
+    b = a + 1
+    a = np.searchsorted(first, first[b] - min_words, "right") - 1
+    fits = (a < b - span) & (a >= begin)
+    runs.append((a[fits], b[fits]))
     a, b = map(np.concatenate, zip(*runs, strict=True))
     return text[a], a, b
 
@@ -94,7 +104,7 @@ def _runs(batches: Iterator[pa.RecordBatch], span: int, min_words: int, long_wor
 
 
 def repeated_runs(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS, long_words: int = LONG_WORDS) -> DataFrame:
-    """Per text, place and size of its sentence runs that occurred before: ``id, row_key, places``."""
+    """Per text, the spans of sentences that occurred before: ``id, row_key, starts, ends``."""
     runs = docs.select(*_identity()).mapInArrow(
         lambda b: _runs(b, span, min_words, long_words), "id long, row_key long, place int, size int, run long"
     )
@@ -104,22 +114,24 @@ def repeated_runs(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS,
         runs.join(materialize(first, "first-runs"), "run")
         .where(here != F.col("first"))
         .groupBy(*ROW)
-        .agg(F.collect_set(F.struct("place", "size")).alias("places"))
+        .agg(F.sort_array(F.collect_set(F.struct(F.col("place").alias("begin"), (F.col("place") + F.col("size")).alias("end")))).alias("spans"))
+        .mapInArrow(merged_spans, "id long, row_key long, starts array<long>, ends array<long>")
     )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by what stays of it, and count sentences and removed ones."""
     for batch in batches:
-        places, kept, total, removed = batch["places"].to_pylist(), [], [], []
+        starts, ends = batch["starts"].to_pylist(), batch["ends"].to_pylist()
+        kept, total, removed = [], [], []
         for row, data, offsets in text_blocks(batch["text"]):
             start, first, bounds = _sentences(data, offsets)
             at = np.append(start, len(data))[first]
             for d in range(len(offsets) - 1):
                 n = int(bounds[d + 1] - bounds[d])
                 gone = np.zeros(n, dtype=bool)
-                for p in places[row + d] or ():
-                    gone[p["place"] : p["place"] + p["size"]] = True
+                for a, b in zip(starts[row + d] or (), ends[row + d] or (), strict=True):
+                    gone[a:b] = True
                 # A sentence reaches to the start of the next one.
                 edges = [offsets[d], *at[bounds[d] + 1 : bounds[d + 1]], offsets[d + 1]]
                 kept.append(b"".join(data[edges[k] : edges[k + 1]].tobytes() for k in np.flatnonzero(~gone)).decode())
@@ -133,6 +145,6 @@ def remove_repeated_sentences(docs: DataFrame, span: int = SPAN, min_words: int
     """One row per document: ``row`` (all its columns), ``kept_text, n_sentences, n_removed``."""
     found = materialize(repeated_runs(docs, span, min_words, long_words), "repeated-runs")
     rows = docs.select(F.struct("*").alias("row"), *_identity())
-    joined = rows.join(bounded_broadcast(found), ROW, "left").select("row", "text", "places")
+    joined = rows.join(bounded_broadcast(found), ROW, "left").select("row", "text", "starts", "ends")
     schema = StructType([StructField("row", rows.schema["row"].dataType), *_CUT_COLUMNS])
     return joined.mapInArrow(_cut, schema)

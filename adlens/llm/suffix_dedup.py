@@ -186,7 +186,7 @@ def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             )
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join overlapping and touching spans of each text."""
     for batch in batches:
         starts, ends = [], []
@@ -245,7 +245,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         met.join(materialize(found, "repeats"), STRETCH)
         .groupBy(*ROW)
         .agg(F.sort_array(F.collect_set(F.struct(begin.alias("begin"), (begin + F.col("strings") + length - 1).alias("end")))).alias("spans"))
-        .mapInArrow(_merged, "id long, row_key long, starts array<long>, ends array<long>")
+        .mapInArrow(merged_spans, "id long, row_key long, starts array<long>, ends array<long>")
     )
 
 

@@ -21,9 +21,9 @@ def test_removed_sentences(spark):
     cut, runs = {r[0]: sentences(r[1]) for r in rows}, defaultdict(list)
     for doc_id in sorted(cut):
         count = len(cut[doc_id])
-        for k, n in ((k, n) for k in range(count) for n in (1, 2, 3) if k + n <= count):
+        for k, n in ((k, n) for k in range(count) for n in range(1, count - k + 1)):
             words = re.findall(r"[^\x20\x09-\x0D]+", " ".join(cut[doc_id][k : k + n]))
-            if len(words) >= (12 if n in (3, count) else 25):
+            if len(words) >= (12 if n >= min(3, count) else 25):
                 runs[tuple("".join(c.lower() if c.isascii() else c for c in w) for w in words)].append((doc_id, k, n))
     gone = {(d, k + j) for places in runs.values() for d, k, n in places[1:] for j in range(n)}
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -51,3 +51,11 @@ def test_passages_of_one_or_two_long_sentences(spark):
     two = " ".join(f"b{k}" for k in range(45)) + ". " + " ".join(f"c{k}" for k in range(8)) + "."
     texts = [f"First {i} here. Second {i}. {p} Third {i}. Fourth {i}." for i, p in enumerate([one, one, two, two])]
     assert kept(spark, texts) == [texts[0], "First 1 here. Second 1. Third 1. Fourth 1.", texts[2], "First 3 here. Second 3. Third 3. Fourth 3."]
+
+
+def test_passages_of_short_lines(spark):
+    words = "\n".join(f"d{k}" for k in range(55)) + "\n"
+    uneven = " ".join(f"e{k}" for k in range(10)) + ".\n" + "".join(f"f{k}.\n" for k in range(6))
+    texts = [f"First {i} here.\n{p}Last {i}." for i, p in enumerate([words, words, uneven, uneven, "g. h. i.\n", "g. h. i.\n"])]
+    whole = [" ".join(t.split()) for t in texts]
+    assert kept(spark, texts) == [whole[0], "First 1 here. Last 1.", whole[2], "First 3 here. Last 3.", *whole[4:]]
