@@ -14,6 +14,9 @@ from adlens.llm.queries import WORD_VOCABULARY
 from adlens.llm.text_ids import tokenizer_path
 from adlens.session import materialize
 
+# 51 words of three letters, the shortest mean that the quality rules accept, and the spaces between them.
+PASSAGE_BYTES = 51 * 3 + 50
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
@@ -31,8 +34,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once."""
-    return suffix_dedup.remove_repeats(docs)
+    """Cut strings as long as a passage of over 50 words that occur more than once."""
+    return suffix_dedup.remove_repeats(docs, PASSAGE_BYTES)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

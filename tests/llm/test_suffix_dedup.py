@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from adlens.llm import suffix_dedup
 from adlens.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.corpus import SCHEMA, documents
@@ -64,6 +65,13 @@ def test_texts_keep_their_other_columns(spark):
     assert found == {(r[0], r[4]) for r in expected(rows, 400)}
 
 
+def test_pipeline_cuts_passages_of_51_words(spark):
+    passage = " ".join(f"p{k:02}" for k in range(51))
+    docs = spark.createDataFrame([(i, f"{i} own words {i}{passage}{i} more words {i}") for i in range(2)], "doc_id long, text string")
+    kept = corpus_pipeline.repeated_strings(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [(i, f"{i} own words {i}{i} more words {i}") for i in range(2)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.removal_digest(empty).count() == suffix_dedup.remove_repeats(empty).count() == 0
