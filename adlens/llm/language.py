@@ -30,17 +30,18 @@ UNKNOWN = "und"
 def learn(docs: DataFrame) -> dict[str, bytes]:
     """Dictionary content by language, from rows whose ``lang`` and ``text`` are not null.
 
-    About ``DICTIONARY_DOCS`` documents of each language are drawn.
+    About ``DICTIONARY_DOCS`` distinct texts of each language are drawn, so that
+    copies of one text do not fill a dictionary.
     """
-    known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    known = docs.select("lang", F.col("text").cast("string").alias("text")).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("count")).collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, DICTIONARY_DOCS / n))))
-    draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-    drawn = known.where(draw <= share[F.col("lang")]).select("lang", F.substring("text", 1, EXCERPT_BYTES).alias("text"))
+    draw = F.pmod(F.xxhash64(F.lit("language"), "text"), F.lit(1_000_003)) / 1_000_003
+    drawn = known.where(draw <= share[F.col("lang")]).select("lang", F.substring("text", 1, EXCERPT_BYTES).alias("text")).distinct()
     content = {lang: b"" for lang in sorted(counts)}
-    for row in drawn.orderBy("lang", "text").collect():
+    for row in drawn.orderBy("lang", F.xxhash64("text"), "text").collect():
         content[row["lang"]] += row["text"].encode() + b"\n"
     return {lang: text[:DICTIONARY_BYTES] for lang, text in content.items() if text}
 

@@ -31,6 +31,14 @@ def test_languages(spark):
     assert docs.select(language.identify(F.col("text"), {})["lang"]).distinct().collect() == [("und",)]
 
 
+def test_copies_do_not_fill_a_dictionary(spark):
+    rng = random.Random(3)
+    texts = [" ".join(text(rng, "aa", 30)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts + texts[:1] * 60)], "doc_id long, text string, lang string")
+    lines = language.learn(docs)["aa"].decode().splitlines()
+    assert sorted(lines) == sorted(texts) and lines != sorted(lines)
+
+
 def test_folding():
     assert toxicity.fold("Grümbl0t, SN1DWіCK!! 2024") == " grumblot snidwick "
     assert toxicity.fold("") == "  "
