@@ -14,7 +14,7 @@ from adlens.llm.queries import WORD_VOCABULARY
 from adlens.llm.text_ids import tokenizer_path
 from adlens.session import materialize
 
-# 51 words of three letters, the shortest mean that the quality rules accept, and the spaces between them.
+# 51 words of three letters and the spaces between them. Passages of shorter words need more words to be found.
 PASSAGE_BYTES = 51 * 3 + 50
 
 
