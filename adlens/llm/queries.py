@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, exact_dedup, language, ngram_join, packing, quality, sentence_dedup, suffix_dedup, token_files, toxicity
+from adlens.llm import (
+    bpe,
+    centroids,
+    exact_dedup,
+    language,
+    ngram_join,
+    packing,
+    quality,
+    sentence_dedup,
+    simhash,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 from adlens.llm.text_ids import tokenizer_path
 from adlens.session import scratch_path
 
@@ -85,3 +98,13 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionaries = language.learn(docs.where(_fold(3) != 1))
     found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language.identify(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding vector among 40, with its distance; one row per vector."""
+    return centroids.cluster(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents connected by fingerprints that differ in at most three bits."""
+    return simhash.near_duplicates(_documents(spark, tables_dir))
