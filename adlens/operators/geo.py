@@ -80,21 +80,29 @@ def uncached_cells(points: DataFrame, cache: DataFrame) -> DataFrame:
     return missing.select("cell", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
 
 
-def parse_json_strict(body: Column) -> Column:
-    """The body as a variant when it is exactly one JSON value, else null.
+# What is read of an answer. Of a repeated key, the last value counts.
+_ANSWER = "struct<status:string,regeocode:struct<addressComponent:struct<businessAreas:{areas}>>,end:boolean>"
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
-    Spark's JSON parser stops after the first complete value and ignores
-    what follows. Wrapping the body as an array element and as an object
-    member turns trailing text into a parse error in at least one wrapper,
-    so only a body that is valid JSON on its own parses in both.
+
+def _parsed_body(body: Column, areas: str) -> Column:
+    """The body and an end mark as an array.
+
+    Spark's JSON parser ignores what follows a complete value. In an array that has
+    to end with a second element, such text becomes an error or a further element.
     """
-    as_element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    return F.when(as_element.isNotNull(), F.try_variant_get(as_member, "$.v", "variant"))
+    return F.from_json(
+        F.concat(F.lit("["), body, F.lit(',{"end":true}]')), f"array<{_ANSWER.format(areas=areas)}>", _JSON_OPTIONS
+    )
 
 
-def answer_areas(body: Column) -> Column:
-    """Business area names in a reverse-geocoder JSON answer, as an array.
+def _answer(parsed: Column) -> Column:
+    """The fields of a body that is exactly one JSON object, else null."""
+    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)["end"], F.get(parsed, 0))
+
+
+def with_answer_areas(responses: DataFrame) -> DataFrame:
+    """Add ``areas``: the business area names in each reverse-geocoder answer ``body``.
 
     The answer counts when the body is valid JSON whose ``status`` is the
     string "1" or the integer 1. Names are taken from the objects in
@@ -102,31 +110,27 @@ def answer_areas(body: Column) -> Column:
     ``name``; each name is split at ',' and empty pieces are dropped. Anything
     else, malformed JSON included, gives an empty array.
     """
-    v = parse_json_strict(body)
-    status = F.try_variant_get(v, "$.status", "variant")
-    status_type = F.schema_of_variant(status)
-    answered = (
-        ((status_type == "STRING") & (F.try_variant_get(v, "$.status", "string") == "1"))
-        | (status_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & (F.try_variant_get(v, "$.status", "bigint") == 1))
-    )
-    elems = F.try_variant_get(v, "$.regeocode.addressComponent.businessAreas", "array<variant>")
-    names = F.transform(
-        F.filter(
-            elems,
-            lambda e: F.schema_of_variant(F.try_variant_get(e, "$.name", "variant")) == "STRING",
-        ),
-        lambda e: F.try_variant_get(e, "$.name", "string"),
+    parsed = responses.withColumn("_parsed", _parsed_body(F.col("body"), "array<variant>")).withColumn(
+        "_answer", _answer(F.col("_parsed"))
     )
-    names = F.filter(names, lambda n: not_blank(n))
-    pieces = F.flatten(F.transform(names, lambda n: split_areas(n)))
-    return F.when(F.coalesce(answered, F.lit(False)) & elems.isNotNull(), pieces).otherwise(
-        F.array().cast("array<string>")
+    elements = F.col("_answer.regeocode.addressComponent.businessAreas")
+    names = F.transform(elements, lambda e: F.try_variant_get(e, "$.name", "variant"))
+    # A variant cannot hold an object that repeats a key. Such areas are read again, one by one.
+    texts = _answer(_parsed_body(F.col("body"), "array<string>"))["regeocode"]["addressComponent"]["businessAreas"]
+    objects = F.filter(texts, lambda e: e.startswith("{"))
+    again = F.transform(objects, lambda e: F.from_json(e, "name variant", _JSON_OPTIONS)["name"])
+    answered = F.col("_answer.status") == "1"
+    parsed = parsed.withColumn("_names", F.when(answered, F.when(elements.isNotNull(), names).otherwise(again)))
+    words = F.transform(
+        F.filter("_names", lambda n: F.schema_of_variant(n) == "STRING"), lambda n: F.try_variant_get(n, "$", "string")
     )
+    pieces = F.flatten(F.transform(F.filter(words, lambda n: not_blank(n)), lambda n: split_areas(n)))
+    return parsed.withColumn("areas", F.coalesce(pieces, F.array().cast("array<string>"))).drop("_parsed", "_answer", "_names")
 
 
 def parse_area_responses(responses: DataFrame) -> DataFrame:
     """Geocoder answers with ``areas``: the business area names (empty when none)."""
-    return responses.select("lon", "lat", "fetched_at", answer_areas(F.col("body")).alias("areas"), "body")
+    return with_answer_areas(responses.select("lon", "lat", "fetched_at", "body")).select("lon", "lat", "fetched_at", "areas", "body")
 
 
 def refresh_area_cache(cache: DataFrame, wanted_cells: DataFrame, responses: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def refresh_area_cache(cache: DataFrame, wanted_cells: DataFrame, responses: Dat
     missing = wanted_cells.select("cell").distinct().join(cache.select("cell"), "cell", "left_anti")
     asked = assign_cells(responses).join(missing, "cell", "left_semi")
     new = (
-        asked.select("cell", "lon", "lat", "fetched_at", "body", answer_areas(F.col("body")).alias("areas"))
+        with_answer_areas(asked.select("cell", "lon", "lat", "fetched_at", "body"))
         .where(F.size("areas") > 0)
         .groupBy("cell")
         .agg(F.min(F.struct("lon", "lat", "fetched_at", "body", "areas")).alias("best"))

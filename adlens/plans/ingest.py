@@ -63,9 +63,12 @@ def _int_valid(x: str) -> str:
     return f"(regexp_matches({x}, '^[+-]?[0-9]+$') and try_cast({x} as integer) is not null)"
 
 
-def _typed_columns() -> str:
+def typed_fields_sql(names: list[str]) -> str:
+    """The named event columns from the list ``f`` of a line's fields."""
     cols = []
     for i, f in enumerate(EVENT_SCHEMA.fields):
+        if f.name not in names:
+            continue
         x = f"f[{i + 1}]"
         kind = f.dataType.simpleString()
         if kind == "int":
@@ -95,7 +98,7 @@ def _audit_parts() -> str:
     return "\nunion all\n".join(parts)
 
 
-INGEST_RAW_LOG_SQL = f"select\n  {_typed_columns()}\nfrom {_FIELDS}"
+INGEST_RAW_LOG_SQL = f"select\n  {typed_fields_sql(EVENT_SCHEMA.names)}\nfrom {_FIELDS}"
 RAW_LOG_REJECTS_SQL = f"""select file_name, line_no, line, cast({_N_FIELDS} as integer) as n_fields
 from ad_log_lines where {_N_FIELDS} < {EVENT_FIELD_COUNT}"""
 INGEST_FIELD_AUDIT_SQL = _audit_parts()

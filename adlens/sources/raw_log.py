@@ -8,6 +8,8 @@ as they are; a numeric field that is empty or unreadable becomes 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,9 @@ def _field(i: int):
     return F.col("fields")[i]
 
 
-def typed_events(lines: DataFrame) -> DataFrame:
-    """The typed 85-column event table from ``line`` rows with enough fields."""
-    cols = []
+def typed_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed 85-column event table from ``line`` rows with enough fields, after the columns ``keep``."""
+    cols = list(keep)
     for i, f in enumerate(EVENT_SCHEMA.fields):
         if isinstance(f.dataType, T.IntegerType):
             cols.append(parse_integer(_field(i)).alias(f.name))

@@ -21,6 +21,14 @@ def event_stream(
     return reader.parquet(source_dir)
 
 
+def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw log lines (``file_name, line_no, line``) arriving as Parquet files in ``source_dir``."""
+    reader = spark.readStream.schema("file_name string, line_no long, line string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source_dir)
+
+
 def run(writer, available_now: bool = True, processing_time: str | None = None):
     """Start a stream writer: drain what is available and stop, or run on a timer."""
     if available_now:

@@ -84,9 +84,15 @@ def test_answer_areas_cases(spark):
         ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}}', []),
         ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}{"status":"0"}', []),
         (' {"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}} ', ["A"]),
+        # repeated keys: the last value counts, at every level
+        ('{"status":"0","status":"1","regeocode":5,"regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}', ["A"]),
+        ('{"status":"1","status":"0","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}', []),
+        ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A","name":"B,C"},"x",{"name":5}]}}}', ["B", "C"]),
+        ('{"status":"1","x":{"y":1,"y":2},"regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}', ["A"]),
+        ("{'status':'1','regeocode':{'addressComponent':{'businessAreas':[{'name':'A'}]}}}", []),
     ]
     df = spark.createDataFrame([(b,) for b, _ in bodies], "body string")
-    got = [r.a for r in df.select(geo.answer_areas(F.col("body")).alias("a")).collect()]
+    got = [r.areas for r in geo.with_answer_areas(df).collect()]
     assert got == [want for _, want in bodies]
 
 
