@@ -79,6 +79,8 @@ def star_forest(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataF
     Raises when the rounds do not converge within ``max_rounds``.
     """
     e = materialize(_oriented(edges), "cc-edges")
+    if is_star_forest(e):
+        return e
     for _ in range(max_rounds):
         # Both steps read their input three times; writing each step's
         # output keeps Spark from recomputing the previous step per read.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import device_ids, first_device_id, primary_user_id
 from adlens.operators.graph import connected_components
+from adlens.operators.lookups import bounded_broadcast
 from adlens.session import materialize
 
 
@@ -83,3 +84,36 @@ def top_linked_ids(log: DataFrame, n: int = 100) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("events"))
     )
     return counts.orderBy(F.desc("events"), F.asc("id")).limit(n)
+
+
+def id_neighbours(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each id with its number of ``neighbours``, and the distinct pairs ``src < dst`` of ids seen on one event.
+
+    Events of one device mostly carry the same ids, so equal id lists are
+    merged before they are taken apart.
+    """
+    lists = event_ids(log, ()).select(F.array_sort(F.array_distinct("ids")).alias("ids")).where(F.size("ids") > 0).distinct()
+    lists = materialize(lists, "id-lists")
+    others = F.slice("ids", F.col("at") + 2, F.size("ids"))
+    pairs = lists.select("ids", F.posexplode("ids").alias("at", "src")).select("src", F.explode(others).alias("dst"))
+    pairs = materialize(pairs.distinct(), "id-pairs")
+    met = pairs.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(1).alias("n"))
+    seen = lists.select(F.explode("ids").alias("id")).distinct().withColumn("n", F.lit(0))
+    return met.unionByName(seen).groupBy("id").agg(F.sum("n").alias("neighbours")), pairs
+
+
+def components_without_placeholders(log: DataFrame, limit: int = 20) -> DataFrame:
+    """``id, neighbours, user_id``: users linked over ids with at most ``limit`` neighbours.
+
+    An id seen next to more ids than that is a placeholder or shared by strangers. It
+    links nobody and gets a null ``user_id``. What it hides is kept: two other ids of
+    the same event are still linked to each other.
+    """
+    counts, pairs = id_neighbours(log)
+    counts = materialize(counts, "id-neighbours")
+    cut = bounded_broadcast(counts.where(F.col("neighbours") > limit).select("id"))
+    links = pairs.join(cut.withColumnRenamed("id", "src"), "src", "left_anti").join(
+        cut.withColumnRenamed("id", "dst"), "dst", "left_anti"
+    )
+    users = connected_components(counts.where(F.col("neighbours") <= limit), links, reused=False)
+    return counts.join(users, "id", "left").select("id", "neighbours", F.col("component").alias("user_id"))

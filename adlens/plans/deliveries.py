@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import restatement
+from adlens.functions.ids import ID_COLUMNS
+from adlens.operators import restatement, user_keys
 from adlens.operators.funnel import MEASURE_INPUTS
 from adlens.plans.ingest import typed_fields_sql
 from adlens.plans.sql_fragments import measure_sums_sql
@@ -25,6 +26,18 @@ def late_log_restatement(spark: SparkSession, tables_dir: str, store_path: str |
     return restatement.restated_totals(spark, store_path)
 
 
+def user_key_changes(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    """Load each delivery day in turn; return the user keys that a later day replaced, with their successors.
+
+    With ``state_path`` the days are added to the links stored there.
+    """
+    state_path = state_path or scratch_path(spark, "user-keys")
+    landed = land_deliveries(read_table(spark, tables_dir, "ad_log_lines"), [column for column, _ in ID_COLUMNS])
+    for day in delivery_days(landed):
+        user_keys.load_delivery(landed, state_path, day)
+    return user_keys.key_changes(spark, state_path)
+
+
 # Reference SQL for the jobs above, over the input tables as views.
 
 DELIVERED_LINES_SQL = f"""select case when strpos(file_name, 'dt=') > 0

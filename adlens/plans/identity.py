@@ -45,6 +45,11 @@ def top_linked_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.top_linked_ids(read_events(spark, tables_dir), 100)
 
 
+def identity_without_placeholders(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
+    """Users linked without ids that stand next to more than ``limit`` others, and those ids."""
+    return I.components_without_placeholders(read_events(spark, tables_dir), limit)
+
+
 # Reference SQL for the jobs above, over the input tables as views.
 
 _IDS = f"(select sessionid, {device_ids_sql()} as ids from ad_events)"
@@ -75,3 +80,11 @@ IDENTITY_COMPONENT_SIZES_SQL = f"""with recursive {identity_ctes()},
   n_events as (select c.comp, count(*) as n from ids join cc c on c.id = ids.ids[1] where len(ids.ids) > 0 group by c.comp)
 select i.comp as user_id, i.n as n_ids, coalesce(e.n, 0) as n_events
 from n_ids i left join n_events e on e.comp = i.comp"""
+
+IDENTITY_WITHOUT_PLACEHOLDERS_SQL = f"""with recursive lists as (select distinct list_distinct({device_ids_sql()}) as ids from ad_events),
+  one as (select ids, unnest(ids) as a from lists),
+  near as (select distinct a, b from (select a, unnest(ids) as b from one) where a <> b),
+  counts as (select v.a as id, count(near.b) as neighbours from (select distinct a from one) v left join near on near.a = v.a group by v.a),
+  usual as (select id from counts where neighbours <= 20),
+  {components_ctes("select id from usual", "select a, b from near where a in (from usual) and b in (from usual)")}
+select counts.id, neighbours, cc.comp as user_id from counts left join cc on cc.id = counts.id"""

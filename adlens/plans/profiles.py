@@ -22,7 +22,7 @@ from adlens.sources.tables import read_events, read_table
 DEFAULT_DAY = "2026-12-03"
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def profile_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return (
         read_events(spark, tables_dir),
         app_dictionary(read_table(spark, tables_dir, "app_dictionary")),
@@ -33,17 +33,17 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
 
 def user_tag_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each linked user's tags with summed weights, one row per user and tag."""
-    return P.user_tag_weights(*_inputs(spark, tables_dir))
+    return P.user_tag_weights(*profile_inputs(spark, tables_dir))
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile per linked user: ids ascending and a map of summed tag weights."""
-    return P.user_profiles(*_inputs(spark, tables_dir))
+    return P.user_profiles(*profile_inputs(spark, tables_dir))
 
 
 def profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user profile rendered as the legacy text cell."""
-    return P.profile_text(P.user_profiles(*_inputs(spark, tables_dir)))
+    return P.profile_text(P.user_profiles(*profile_inputs(spark, tables_dir)))
 
 
 def profile_day_diff(spark: SparkSession, tables_dir: str, from_day: str = "2026-12-02", to_day: str = DEFAULT_DAY) -> DataFrame:
@@ -68,13 +68,13 @@ def daily_profile_upsert(
     if store_path is None:
         store_path = scratch_path(spark, "profile-store")
         profile_store.create_store(read_table(spark, tables_dir, "profile_store"), store_path)
-    new_rows = P.profile_rows(P.user_profiles(*_inputs(spark, tables_dir)), day)
+    new_rows = P.profile_rows(P.user_profiles(*profile_inputs(spark, tables_dir)), day)
     return profile_store.upsert_day(spark, new_rows, store_path, day)
 
 
 def approx_tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag, an estimate of the distinct users (first device ids) carrying it."""
-    log, apps, stop, cache = _inputs(spark, tables_dir)
+    log, apps, stop, cache = profile_inputs(spark, tables_dir)
     carried = log.withColumn("first_id", first_device_id()).where(F.col("first_id").isNotNull())
     return tag_reach(event_tags(carried, apps, stop, cache, keys=["first_id"]))
 
@@ -82,7 +82,7 @@ def approx_tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL for the jobs above, over the input tables as views. Events
 # are numbered once so that tags can be keyed by row.
 
-def _weights_ctes() -> str:
+def weights_ctes() -> str:
     return f"""ev as materialized (select row_number() over () as rid, * from ad_events),
   {identity_ctes("ev", "rid")},
   tags as ({event_tags_sql("ev", "rid")}),
@@ -94,18 +94,18 @@ def _weights_ctes() -> str:
   ids_per as (select comp as user_id, list(id order by id) as ids from cc group by comp)"""
 
 
-USER_TAG_WEIGHTS_SQL = f"with recursive {_weights_ctes()}\nselect user_id, tag, weight from w"
-USER_PROFILES_SQL = f"""with recursive {_weights_ctes()}
+USER_TAG_WEIGHTS_SQL = f"with recursive {weights_ctes()}\nselect user_id, tag, weight from w"
+USER_PROFILES_SQL = f"""with recursive {weights_ctes()}
 select i.user_id, i.ids,
   coalesce(t.tags, cast(map() as map(varchar, bigint))) as tags
 from ids_per i left join (select user_id, map(list(tag order by tag), list(weight order by tag)) as tags from w group by user_id) t
   on t.user_id = i.user_id"""
-PROFILE_TEXT_SQL = f"""with recursive {_weights_ctes()},
+PROFILE_TEXT_SQL = f"""with recursive {weights_ctes()},
   entries as (select comp as user_id, id as text, cast(0 as bigint) as weight from cc
               union all select user_id, tag, weight from w)
 select user_id, string_agg('(' || text || ',' || cast(weight as varchar) || ')', ',' order by text, weight) as profile
 from entries group by user_id"""
-DAILY_PROFILE_UPSERT_SQL = f"""with recursive {_weights_ctes()},
+DAILY_PROFILE_UPSERT_SQL = f"""with recursive {weights_ctes()},
   new as (
     select i.user_id, '{DEFAULT_DAY}' as day, i.ids,
       coalesce(t.tags, []) as tags

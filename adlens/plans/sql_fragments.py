@@ -115,6 +115,14 @@ def device_ids_sql() -> str:
     return f"list_filter([{items}], lambda x: x is not null)"
 
 
+def clock_seconds_sql(c: str) -> str:
+    """Seconds from 1970-01-01 to a real ``yyyy-MM-dd HH:mm:ss`` time in ASCII digits, else null."""
+    return (
+        f"case when regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+        f"and substr({c}, 12, 2) < '24' then cast(epoch(try_cast({c} as timestamp)) as bigint) end"
+    )
+
+
 def components_ctes(vertices: str, edges: str) -> str:
     """CTEs ``und`` and ``cc(id, comp)``: minimum-label connected components.
 

@@ -10,17 +10,20 @@ removed: earlier versions stay until the storage expires them. One writer at a t
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parts(rows: DataFrame, path: str, parts: Iterable[str]) -> None:
-    """Write ``parts``, whose rows name theirs in the column ``part``."""
+def write_parts(rows: DataFrame, path: str, parts: Iterable[str], folders: Sequence[str] = ()) -> None:
+    """Write ``parts``, whose rows name theirs in the column ``part``.
+
+    Rows are put into a folder per value of the columns ``folders``, for readers that filter by them.
+    """
     write = time.time_ns()
-    rows.write.parquet(f"{path}/rows/write={write}")
+    rows.write.partitionBy(*folders).parquet(f"{path}/rows/write={write}")
     held = rows.sparkSession.createDataFrame([(p,) for p in parts], "part string")
     held.coalesce(1).write.parquet(f"{path}/parts/write={write}")
 
