@@ -5,7 +5,8 @@ than a fifth of its words lie in five-word runs that the text repeats. Hosts
 (the ``source`` column) are judged by the share of their documents that fail.
 Small hosts have noisy shares, so each is shrunk towards the mean of all hosts
 with a beta prior whose strength is estimated from the spread of the hosts'
-own shares. All documents of a host whose shrunk share passes
+own shares beyond what chance alone gives hosts of their sizes. Where nothing is left
+of that spread, all hosts have the same share. All documents of a host whose shrunk share passes
 ``MAX_HOST_FAILURES`` are rejected.
 
 Words are runs of characters other than space and 0x09 to 0x0D. A null text
@@ -90,19 +91,24 @@ def measure(docs: DataFrame) -> DataFrame:
 def rejected_hosts(measured: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """Hosts (``host, n, failures, rate``) whose shrunk failure rate passes ``max_failures``.
 
-    ``measured`` has ``host`` and ``base_failed``. The prior is fitted by
-    moments: the closer the hosts' rates lie together, the more documents it
-    takes to move one of them.
+    ``measured`` has ``host`` and ``base_failed``. The prior is fitted by moments of a
+    beta-binomial: ``likeness`` is the correlation between documents of one host, and a
+    rate counts against the mean as if ``1 / likeness - 1`` documents stood behind the latter.
     """
     hosts = materialize(
         measured.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failures")), "hosts"
     )
-    rate = F.col("failures") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.coalesce(F.var_samp(rate), F.lit(0.0))).first()
-    if mean is None:
-        return hosts.withColumn("rate", rate)
-    weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread else 1.0
-    shrunk = (F.col("failures") + weight * mean) / (F.col("n") + weight)
+    n, failed = F.col("n").cast("double"), F.col("failures").cast("double")
+    count, total, squares, failures, spread = hosts.agg(
+        F.count("*"), F.sum(n), F.sum(n * n), F.sum(failed), F.sum(failed * failed / n)
+    ).first()
+    if not failures or failures == total or count == 1:
+        return hosts.withColumn("rate", failed / n).where(F.col("rate") > max_failures)
+    mean = failures / total
+    beyond_chance = (spread - mean * failures) / (mean * (1 - mean)) - (count - 1)
+    room = total - squares / total - (count - 1)
+    likeness = min(beyond_chance / room, 1.0) if room > 0 else 1.0
+    shrunk = (failed + (1 / likeness - 1) * mean) / (n + 1 / likeness - 1) if likeness > 0 else F.lit(mean)
     return hosts.withColumn("rate", shrunk).where(F.col("rate") > max_failures)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -44,6 +45,36 @@ def test_documents_of_a_failing_host_go(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in found if r["kept"])
 
 
+def rejected(hosts: dict[str, tuple[int, int]]) -> set[str]:
+    """Hosts (documents, failures) over half of whose documents fail after shrinking, by the beta-binomial moments."""
+    total, failures = (sum(h[k] for h in hosts.values()) for k in (0, 1))
+    p = failures / total
+    spread = sum(n * (f / n - p) ** 2 for n, f in hosts.values()) / (p * (1 - p))
+    chance = len(hosts) - 1
+    likeness = min(1, (spread - chance) / (total - sum(n * n for n, _ in hosts.values()) / total - chance))
+    if likeness <= 0:
+        return set(hosts) if p > 0.5 else set()
+    weight = 1 / likeness - 1
+    return {h for h, (n, f) in hosts.items() if (f + weight * p) / (n + weight) > 0.5}
+
+
+def verdicts(spark, hosts: dict[str, tuple[int, int]]) -> set[str]:
+    rows = [(h, i < f) for h, (n, f) in hosts.items() for i in range(n)]
+    return {r["host"] for r in quality.rejected_hosts(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
+
+
+def test_hosts_are_judged_by_more_than_chance(spark):
+    rng = random.Random(8)
+    sizes = [rng.randrange(1, 4) for _ in range(3000)]
+    alike = {f"h{k}": (n, sum(rng.random() < 0.1 for _ in range(n))) for k, n in enumerate(sizes)}
+    assert verdicts(spark, alike) == rejected(alike)
+    assert not any(n > f for n, f in (alike[h] for h in verdicts(spark, alike)))  # no good document goes
+    mixed = {f"h{k}": (n := rng.randrange(1, 60), sum(rng.random() < rng.choice([0.02, 0.9]) for _ in range(n))) for k in range(200)}
+    mixed |= {"bad": (50, 48), "hot": (4000, 90), "one": (1, 1)}
+    assert verdicts(spark, mixed) == rejected(mixed)
+    assert "bad" in verdicts(spark, mixed)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality.judge(empty).count() == quality.keep_good(empty).count() == 0
