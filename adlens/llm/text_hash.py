@@ -6,12 +6,15 @@ bit mixer. Prefix sums give the hash of any slice in constant time.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+# From this many bytes on, words exist that such hashes confuse whatever the base.
+LONG_WORD = 512
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -59,6 +62,15 @@ class SliceHashes:
         return mix((self.sums[width:] - self.sums[:count]) * self.inverse[:count])
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of every word. Long words get a cryptographic one, since texts can be made whose sums collide."""
+    found = SliceHashes(data).of(start, end)
+    for k in np.flatnonzero(end - start >= LONG_WORD).tolist():
+        digest = hashlib.blake2b(data[start[k] : end[k]].tobytes(), digest_size=8).digest()
+        found[k] = int.from_bytes(digest, "little")
+    return found
+
+
 def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of rows of about ``size`` bytes: first row, their bytes, and each row's offsets.
 
@@ -69,7 +81,7 @@ def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
     _, offsets, data = texts.buffers()
     if not len(texts):
         return
-    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    offsets = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     i = 0
     while i < len(texts):
@@ -103,7 +115,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """
     for _, data, offsets in text_blocks(texts):
         start, end, bounds = word_places(data, offsets)
-        words = SliceHashes(LOWER[data]).of(start, end)
+        words = word_hashes(LOWER[data], start, end)
         runs = np.zeros(0, np.uint64)
         if len(words) >= width:
             runs = words[: len(words) - width + 1]

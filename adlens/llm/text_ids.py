@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-from adlens.llm.text_hash import LOWER, SPACE, SliceHashes, text_blocks
+from adlens.llm.text_hash import LOWER, SPACE, text_blocks, word_hashes
 
 # Words after which a table is emptied, to bound memory, and bytes looked up at a time.
 KNOWN_WORDS = 1_500_000
@@ -137,7 +137,7 @@ class Vocabulary:
                 data = LOWER[data]
                 raw = data.tobytes()
             start, end, bounds = self._units(data, offsets)
-            keys, first, word = np.unique(SliceHashes(data).of(start, end), return_index=True, return_inverse=True)
+            keys, first, word = np.unique(word_hashes(data, start, end), return_index=True, return_inverse=True)
             new = self.keys[np.searchsorted(self.keys, keys)] != keys
             if new.any():
                 if len(self.keys) + new.sum() > KNOWN_WORDS:
