@@ -9,7 +9,8 @@ and go through an ordinary shuffle.
 
 Of equal texts the row with the largest ``doc_id`` stays; a null ``doc_id``
 loses to any other. A null text equals the empty text. Rows that are equal in
-text and ``doc_id`` are copies too: one of them stays. Built-in functions only.
+text and ``doc_id`` are copies too: ``drop_copies`` keeps one of them, while
+``copy_groups`` cannot tell them apart and marks all as kept. Built-in functions only.
 """
 
 from __future__ import annotations

@@ -171,9 +171,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     )
     first = materialize(_verified(to_hub, sets, percent), "hub-links")
     labels = connected_components(sets.select("id"), first)
-    member = prefixes.join(labels, "id")
+    member = materialize(prefixes.join(labels, "id"), "members")
     hub_labels = hubs.select("gram", "id").join(labels, "id").select("gram", F.col("component").alias("hub_component"))
-    apart = member.join(hub_labels, "gram").where("component != hub_component")
+    # Written out, as adaptive execution splits a frequent n-gram only if both sides come straight from a shuffle.
+    apart = materialize(member.join(hub_labels, "gram").where("component != hub_component"), "members-apart")
     across = (
         apart.alias("a")
         .join(
@@ -221,6 +222,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         ),
         "whole-sets",
     )
+    if whole.count() > alive.count():  # rows that repeat both doc_id and text
+        whole = materialize(whole.dropDuplicates(["id"]), "whole-sets")
     linked = connected_components(whole.select("id"), _links(whole, percent))
     labels = materialize(
         sets.join(linked, "id", "left").select("high", "low", "n", F.coalesce("component", "id").alias("component")), "set-labels"
