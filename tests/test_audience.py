@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import ID_COLUMNS, first_device_id
-from adlens.operators import attribution, audience, identity, user_keys
+from adlens.operators import attribution, audience, identity, overlap, user_keys
 from adlens.plans import attribution as attribution_jobs
 from adlens.plans import audience as audience_jobs
 from adlens.plans import deliveries
@@ -40,6 +40,7 @@ def events(template, rows: list[tuple]):
     ("job", "sql"),
     [
         (audience_jobs.lookalike_audience, audience_jobs.LOOKALIKE_AUDIENCE_SQL),
+        (audience_jobs.overlapping_audiences, audience_jobs.OVERLAPPING_AUDIENCES_SQL),
         (attribution_jobs.click_credit_by_channel, attribution_jobs.CLICK_CREDIT_BY_CHANNEL_SQL),
         (identity_jobs.identity_without_placeholders, identity_jobs.IDENTITY_WITHOUT_PLACEHOLDERS_SQL),
     ],
@@ -60,6 +61,26 @@ def test_likeness_to_clickers(spark):
     assert {r["score"] for r in audience.lookalike_scores(weights, clickers.where("false")).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("broad", [0, 4, 12, 1000])
+def test_overlap_with_broad_users(spark, broad):
+    rng = random.Random(broad)
+    tags = [f"t{i:02}" for i in range(40)]
+    users = {f"u{i}": set(rng.sample(tags, rng.choice([1, 2, 3, 3, 8]))) for i in range(50)}
+    users |= {"all": {*tags, "alone"}, "most": set(tags[:30]), "many": set(tags[10:25]), "own": {"own"}}
+    audience_of = defaultdict(set)
+    for user, carried in users.items():
+        for tag in carried:
+            audience_of[tag].add(user)
+    want = set()
+    for tag, own in audience_of.items():
+        others = [(-len(own & them) / len(own | them), other) for other, them in audience_of.items() if other != tag and own & them]
+        for rank, (similarity, other) in enumerate(sorted(others)[:5], 1):
+            want.add((tag, rank, other, len(own), len(own & audience_of[other]), -similarity))
+    rows = [(user, tag) for user, carried in users.items() for tag in carried for _ in range(rng.randrange(1, 3))]
+    found = overlap.overlapping_audiences(spark.createDataFrame(rows, "user string, tag string"), 5, broad)
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_clicks_are_credited_to_the_last_view(template):
     rows = [
         (1, "tv", "2026-12-01 10:00:00", 2, "u", 0.0, ""),
