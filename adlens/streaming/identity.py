@@ -11,6 +11,10 @@ components of these pairs alone, and writes its new ids and new user links. What
 it writes follows the size of the batch, not that of the graph. The current
 labels are the ids with the components of the user links applied.
 
+Every ``SNAPSHOT_EVERY`` batches the current labels are written as one snapshot. From then
+on only the snapshot and the batches after it are read, so that neither small files nor
+links between users pile up while the stream goes on. Older files are left to the storage to expire.
+
 A batch reads only what earlier batches wrote. Replayed after a failure, it
 appends the same rows again, which readers merge.
 """
@@ -26,10 +30,13 @@ from adlens.operators.graph import connected_components
 from adlens.operators.identity import identity_edges
 from adlens.operators.lookups import bounded_broadcast
 from adlens.session import materialize
+from adlens.sources.parts import latest_writes, read_parts, write_parts
 from adlens.streaming.sources import run
 
 IDS = "ids"
 LINKS = "links"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_EVERY = 100
 _COLUMNS = {IDS: ("id", "user_id"), LINKS: ("user_id", "linked_to")}
 
 
@@ -49,23 +56,51 @@ def _append(rows: DataFrame, state_path: str, table: str, batch_id: int) -> None
     rows.write.mode("append").partitionBy("batch").parquet(f"{state_path}/{table}")
 
 
-def read_labels(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current ``id, user_id`` of every id seen: the smallest id of its component."""
-    ids = read_state(spark, state_path, IDS).groupBy("id").agg(F.min("user_id").alias("first_user"))
-    links = read_state(spark, state_path, LINKS).select(F.col("user_id").alias("src"), F.col("linked_to").alias("dst")).distinct()
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id"))
-    users = connected_components(linked, links).select(F.col("id").alias("first_user"), "component")
-    return ids.join(bounded_broadcast(users), "first_user", "left").select(
-        "id", F.coalesce("component", "first_user").alias("user_id")
+def _part(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _since_snapshot(spark: SparkSession, state_path: str, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``id, user_id`` and ``user_id, linked_to`` as batches before ``before`` left them: the last snapshot and what follows."""
+    path = f"{state_path}/{SNAPSHOTS}"
+    last = max((p for p in latest_writes(spark, path) if before is None or p < _part(before)), default=None)
+    ids, links = (read_state(spark, state_path, table) for table in (IDS, LINKS))
+    if before is not None:
+        ids, links = ids.where(F.col("batch") < before), links.where(F.col("batch") < before)
+    if last is not None:
+        ids, links = ids.where(F.col("batch") > int(last)), links.where(F.col("batch") > int(last))
+    ids, links = ids.drop("batch"), links.drop("batch")
+    if last is not None:
+        ids = ids.unionByName(read_parts(spark, path, "id string, user_id string", last, last).drop("part"))
+    return ids.groupBy("id").agg(F.min("user_id").alias("user_id")), links.distinct()
+
+
+def read_labels(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame:
+    """The current ``id, user_id`` of every id seen: the smallest id of its component.
+
+    With ``before``, as the batches before that one left them.
+    """
+    ids, links = _since_snapshot(spark, state_path, before)
+    links = materialize(links.toDF("src", "dst"), "user-links")
+    users = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+    return ids.join(bounded_broadcast(users.withColumnRenamed("id", "user_id")), "user_id", "left").select(
+        "id", F.coalesce("component", "user_id").alias("user_id")
     )
 
 
+def write_snapshot(spark: SparkSession, state_path: str, batch_id: int) -> None:
+    """Write the labels after batch ``batch_id`` for later batches to start from."""
+    part = _part(batch_id)
+    labels = read_labels(spark, state_path, batch_id + 1).withColumn("part", F.lit(part))
+    write_parts(labels, f"{state_path}/{SNAPSHOTS}", [part])
+
+
 def merge_links(spark: SparkSession, state_path: str, new_edges: DataFrame, batch_id: int) -> None:
     """Add the links ``src, dst`` of batch ``batch_id`` to the stored components."""
     edges = materialize(new_edges, "batch-links")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    earlier = read_state(spark, state_path, IDS).where(F.col("batch") < batch_id)
-    stored = earlier.join(bounded_broadcast(ends), "id", "left_semi").groupBy("id").agg(F.min("user_id").alias("user_id"))
+    earlier, links = _since_snapshot(spark, state_path, batch_id)
+    stored = earlier.join(bounded_broadcast(ends), "id", "left_semi")
     known = ends.join(stored, "id", "left").select("id", F.coalesce("user_id", "id").alias("user"), F.col("user_id").isNull().alias("new"))
     known = materialize(known, "batch-ids")
 
@@ -79,7 +114,6 @@ def merge_links(spark: SparkSession, state_path: str, new_edges: DataFrame, batc
     new_ids = labelled.where("new").select("id", F.col("component").alias("user_id"))
     _append(new_ids, state_path, IDS, batch_id)
     moved = labelled.where("not new and user != component").select(F.col("user").alias("user_id"), F.col("component").alias("linked_to"))
-    links = read_state(spark, state_path, LINKS).where(F.col("batch") < batch_id)
     _append(moved.distinct().join(links, ["user_id", "linked_to"], "left_anti"), state_path, LINKS, batch_id)
 
 
@@ -94,6 +128,8 @@ def start_identity_components(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_links(batch.sparkSession, state_path, identity_edges(batch), batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            write_snapshot(batch.sparkSession, state_path, batch_id)
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     return run(writer, available_now, processing_time)

@@ -85,6 +85,36 @@ def test_identity_batches_write_only_what_is_new(spark, out_dir):
     assert labels() == joined
 
 
+def test_identity_goes_on_from_a_snapshot(spark, out_dir):
+    # Ids made up for the test: each batch links two users of earlier ones.
+    def add(edges, batch):
+        stream_identity.merge_links(spark, out_dir, spark.createDataFrame(edges, "src string, dst string"), batch)
+
+    def labels():
+        return dict(map(tuple, stream_identity.read_labels(spark, out_dir).collect()))
+
+    add([("b", "c"), ("m", "n"), ("x", "y")], 0)
+    add([("n", "c")], 1)
+    for _ in range(2):  # the second time as after a failure
+        stream_identity.write_snapshot(spark, out_dir, 1)
+        assert labels() == {"b": "b", "c": "b", "m": "b", "n": "b", "x": "x", "y": "x"}
+    ids, links = stream_identity._since_snapshot(spark, out_dir)
+    assert ids.count() == 6 and links.isEmpty()
+    for batch in (2, 1):  # a new batch, and one repeated that the snapshot already holds
+        add([("n", "c")] if batch == 1 else [("y", "n"), ("y", "a")], batch)
+        assert labels() == dict.fromkeys("abcmnxy", "a")
+
+
+def test_identity_stream_with_snapshots(spark, data_root, event_files, out_dir, monkeypatch):
+    monkeypatch.setattr(stream_identity, "SNAPSHOT_EVERY", 2)
+    _arrive(event_files, f"{out_dir}/landing")
+    stream = event_stream(spark, f"{out_dir}/landing", max_files_per_trigger=1)
+    stream_identity.start_identity_components(stream, f"{out_dir}/state", f"{out_dir}/ckpt").awaitTermination()
+    got = sorted(map(tuple, stream_identity.read_labels(spark, f"{out_dir}/state").collect()))
+    log = spark.read.parquet(f"{data_root}/sf0.01/ad_events.parquet")
+    assert got == sorted(map(tuple, identity_components(log).collect()))
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_stream_jobs_match_batch_jobs(spark, data_root, tables):
     tables_dir = f"{data_root}/{tables}"
