@@ -1,12 +1,12 @@
-"""Audience jobs: users who resemble clickers, and the reach of advertisers."""
+"""Audience jobs: users who resemble clickers, segments of users, and the reach of advertisers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.ids import first_device_id
-from adlens.operators import audience, overlap
-from adlens.operators.identity import identity_components
+from adlens.operators import audience, overlap, segments
+from adlens.operators.identity import components_without_placeholders, identity_components
 from adlens.operators.profiles import user_tag_weights
 from adlens.operators.tags import event_tags
 from adlens.plans.profiles import profile_inputs, weights_ctes
@@ -41,6 +41,13 @@ def overlapping_audiences(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return overlap.overlapping_audiences(event_tags(carried, apps, stop_words, cache, keys=["user"]), k)
 
 
+def user_segments(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """The users, linked without placeholder ids, in ``k`` segments of similar tags."""
+    inputs = profile_inputs(spark, tables_dir)
+    users = components_without_placeholders(inputs[0])
+    return segments.user_segments(segments.interests(*inputs, users), k)
+
+
 # Reference SQL for the jobs above, over the input tables as views.
 
 LOOKALIKE_AUDIENCE_SQL = f"""with recursive {weights_ctes()},
