@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from adlens.llm import language, toxicity
+from tests.llm.corpus import SCHEMA, documents
 
 SYLLABLES = {"aa": "ka lo mi ru ten sha vo".split(), "bb": "gro splü ach enz über tz".split(), "cc": "ción eza illo que ñar os".split()}
 INSULTS = ["blorgface", "snidwick", "grumblot"]
@@ -66,3 +70,35 @@ def test_toxicity(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and max(scores[900], scores[901]) < 0.5
     none = toxicity.learn(docs, known.where("false"))
     assert docs.select(toxicity.score(F.col("text"), none).alias("s")).where("s < 0.5").count() == docs.count()
+
+
+def test_scores_equal_a_plain_count_of_entries(spark):
+    # A made-up lexicon over the words of the made-up documents, one entry being a word's beginning.
+    lexicon = toxicity.Lexicon({" w1 ": 2.5, " wi ": 1.5, " one ": 4.0, " ab": 3.5, " xxxxx": 5.0}, {" one w": 1.0, " e ss ": 0.5}, slope=1.3, offset=-2.0)
+    rows = [*documents(), (7000, "One abbey, wl wi ONE w1se 0ne", None, None, None, None)]
+    found = spark.createDataFrame(rows, SCHEMA).select("text", toxicity.score(F.col("text"), lexicon).alias("score")).collect()
+    entries = {**lexicon.weights, **{phrase: -weight for phrase, weight in lexicon.exceptions.items()}}
+    scores = set()
+    for row in found:
+        folded = toxicity.fold(row["text"] or "")
+        total = sum(weight for entry, weight in entries.items() for at in range(len(folded)) if folded.startswith(entry, at))
+        strength = max(total, 0.0) / math.log(20 + folded.count(" "))
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(2.0 - 1.3 * strength)))
+        scores.add(round(row["score"], 6))
+    assert len(found) == len(rows) and len(scores) > 3
+
+
+def test_languages_equal_those_of_the_smallest_compressed_text(spark):
+    rng = random.Random(6)
+    dictionaries = {lang: " ".join(text(rng, lang, 900)).encode() for lang in SYLLABLES}
+    texts = [" ".join(text(rng, rng.choice(list(SYLLABLES)), 12) + text(rng, "aa", rng.randrange(12))) for _ in range(80)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in docs.select("text", language.identify(F.col("text"), dictionaries).alias("f")).select("text", "f.*").collect():
+        sizes = []
+        for lang, content in dictionaries.items():
+            data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            alone = zstandard.ZstdCompressor(level=language.LEVEL, dict_data=data, write_content_size=False, write_checksum=False, write_dict_id=False)
+            sizes.append((len(alone.compress(row["text"].encode())), lang))
+        (best, lang), (second, _), _ = sorted(sizes)
+        assert (row["lang"], row["score"]) == (lang, pytest.approx(1 - best / second))
+        assert row["accepted"] == (1 - best / second >= language.MIN_MARGIN)

@@ -94,9 +94,27 @@ def test_packed_words(top):
         assert (token_files.unpack_ids(words, lane_words, size) == ids).all()
 
 
-def test_token_files(spark, out_dir, monkeypatch):
+def write_in_small_blocks(docs, path: str, block_ids: int) -> None:
+    """Write token files whose blocks are closed at ``block_ids`` ids, in the tasks too."""
+
+    def blocks(batches):
+        token_files.BLOCK_IDS = block_ids
+        return token_files._blocks(batches, BYTE, token_files.END_ID)
+
+    ordered = docs.select("doc_id", "text").repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
+    schema = "part int, before long, doc_ids array<long>, n_tokens array<int>, lane_words array<int>, words binary"
+    ordered.mapInArrow(blocks, schema).write.parquet(path)
+
+
+@pytest.mark.parametrize("block_ids", [None, 700])
+def test_token_files(spark, out_dir, block_ids):
     rows = [r for r in documents() if r[0] is not None][:-2]
-    token_files.write_token_files(spark.createDataFrame(rows, SCHEMA), BYTE, f"{out_dir}/tokens")
+    docs = spark.createDataFrame(rows, SCHEMA)
+    if block_ids:
+        write_in_small_blocks(docs, f"{out_dir}/tokens", block_ids)
+        assert spark.read.parquet(f"{out_dir}/tokens").groupBy("part").count().where("count > 3").count() == 3
+    else:
+        token_files.write_token_files(docs, BYTE, f"{out_dir}/tokens")
     found = token_files.token_file_index(spark, f"{out_dir}/tokens").collect()
     want, start = [], 0
     for doc_id, text in sorted((r[0], r[1]) for r in rows):
