@@ -7,7 +7,9 @@ centres over hashed tags, and exact steps over the tags themselves finish them.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from adlens.operators.tags import event_tags
 from adlens.session import materialize, scratch_path
 
 # Tags that share a slot look alike to the search for centres, not to the exact steps after it.
-_SLOTS = 1 << 16
+_SLOTS = 1 << 13
 _SEEDS = (1, 2, 3, 4)
 # The exact steps end once at most one user in a thousand is nearer to another segment.
 _SETTLED = 1000
@@ -54,7 +56,13 @@ def _first_segments(vectors: DataFrame, k: int) -> DataFrame:
     slots.select("vector", "users", sparse.alias("features")).write.parquet(path)
     fields = [StructField("vector", StringType()), StructField("users", LongType()), StructField("features", VectorUDT())]
     points = vectors.sparkSession.read.schema(StructType(fields)).parquet(path)
-    runs = [KMeans(k=k, seed=seed, maxIter=100, weightCol="users", predictionCol="segment").fit(points) for seed in _SEEDS]
+
+    def run(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=100, weightCol="users", predictionCol="segment").fit(points)
+
+    # Each step of a run is a short job, so the runs share the cluster instead of waiting for each other.
+    with ThreadPoolExecutor(len(_SEEDS)) as pool:
+        runs = list(pool.map(run, _SEEDS))
     best = min(runs, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("vector", "segment")
 
