@@ -19,6 +19,8 @@ Large families of near copies are not expanded into all pairs. Every set is
 first compared with one hub per prefix n-gram, the member with the smallest
 share of n-grams of its own. What these links leave apart is then compared
 across the remaining components, so that no link between components is lost.
+Here the suffix filter is part of the join, as pages built from shared blocks
+have n-grams in common with nearly all others and yet link with none.
 
 Rows: a null or blank text has no n-grams and links with nothing. Rows with a
 null ``doc_id`` are returned with a null component. Rows that repeat a
@@ -43,8 +45,8 @@ WORDS = 5
 PERCENT = 80
 # Share of the hash space whose n-grams are counted to drop sets that cannot link.
 SCREENED_SHARE = 0.3
-# Ranges of the hash space in which the suffix filter compares set sizes.
-SUFFIX_PARTS = 16
+# Ranges of the hash space in which the suffix filter compares sets. Each takes one bit.
+SUFFIX_PARTS = 1024
 
 
 def _set_hashes(grams: np.ndarray) -> tuple[int, int]:
@@ -77,15 +79,15 @@ def _screened_grams(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[p
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Whole sets of the chosen documents, with the sizes of their parts by hash range."""
+    """Whole sets of the chosen documents. ``parts`` has a bit per hash range, set where the range holds an odd number of n-grams."""
     for batch in batches:
         rows = []
         for doc_id, high, s in zip(
             batch["doc_id"].to_pylist(), batch["high"].to_pylist(), shingle_sets(batch["text"], words), strict=True
         ):
             if _set_hashes(s)[0] == high:  # a repeated doc_id may come with another text
-                parts = np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=SUFFIX_PARTS)
-                rows.append((doc_id, len(s), parts, s.view(np.int64)))
+                sizes = np.bincount((s // np.uint64(2**64 // SUFFIX_PARTS)).astype(np.int64), minlength=SUFFIX_PARTS)
+                rows.append((doc_id, len(s), np.packbits(sizes & 1).view(np.int64), s.view(np.int64)))
         ids, n, parts, grams = zip(*rows, strict=True) if rows else ([], [], [], [])
         yield pa.RecordBatch.from_arrays(
             [
@@ -113,25 +115,19 @@ def _may_link(percent: int) -> Column:
     return 100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Suffix filter on sides ``a`` and ``b``: each hash range that is odd in one set only holds an n-gram that the other lacks."""
+    words = range(SUFFIX_PARTS // 64)
+    apart = sum((F.bit_count(F.get(f"{a}.parts", F.lit(i)).bitwiseXOR(F.get(f"{b}.parts", F.lit(i)))) for i in words), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` that link: suffix filter on part sizes, then the exact similarity."""
-    sizes = sets.select("id", "n", "parts")
-    near = (
-        pairs.join(sizes.toDF("src", "n_src", "parts_src"), "src")
-        .join(sizes.toDF("dst", "n_dst", "parts_dst"), "dst")
-        .withColumn(
-            "apart",
-            F.aggregate(
-                F.zip_with("parts_src", "parts_dst", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x
-            ),
-        )
-        .where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_src") + F.col("n_dst")))
-        .select("src", "dst")
-    )
+    """The pairs ``src, dst`` whose whole sets have the similarity."""
     grams = sets.select("id", "grams")
     common = F.size(F.array_intersect("grams_src", "grams_dst"))
     return (
-        near.join(grams.toDF("src", "grams_src"), "src")
+        pairs.join(grams.toDF("src", "grams_src"), "src")
         .join(grams.toDF("dst", "grams_dst"), "dst")
         .where(100 * common >= percent * (F.size("grams_src") + F.size("grams_dst") - common))
         .select("src", "dst")
@@ -169,9 +165,16 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
         .distinct()
     )
-    first = materialize(_verified(to_hub, sets, percent), "hub-links")
+    sizes = sets.select("id", "n", "parts")
+    near_hub = (
+        to_hub.join(sizes.alias("a"), F.col("src") == F.col("a.id"))
+        .join(sizes.alias("b"), F.col("dst") == F.col("b.id"))
+        .where(_alike("a", "b", percent))
+        .select("src", "dst")
+    )
+    first = materialize(_verified(near_hub, sets, percent), "hub-links")
     labels = connected_components(sets.select("id"), first)
-    member = materialize(prefixes.join(labels, "id"), "members")
+    member = materialize(prefixes.join(labels.join(sets.select("id", "parts"), "id"), "id"), "members")
     hub_labels = hubs.select("gram", "id").join(labels, "id").select("gram", F.col("component").alias("hub_component"))
     # Written out, as adaptive execution splits a frequent n-gram only if both sides come straight from a shuffle.
     apart = materialize(member.join(hub_labels, "gram").where("component != hub_component"), "members-apart")
@@ -182,7 +185,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             (F.col("a.gram") == F.col("b.gram"))
             & (F.col("a.component") != F.col("b.component"))
             & ((F.col("a.id") < F.col("b.id")) | (F.col("b.component") == F.col("a.hub_component")))
-            & _may_link(percent),
+            & _may_link(percent)
+            & _alike("a", "b", percent),
         )
         .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
         .distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -53,6 +54,25 @@ def test_links_that_no_hub_finds(spark):
     assert {r["component_id"] for r in found} == {0} == set(components(rows).values())
 
 
+def test_pages_of_shared_blocks_are_not_all_compared(spark, monkeypatch):
+    # Made-up pages: each holds 12 of 40 blocks, so that most pairs share blocks. The last two are near copies.
+    rng = random.Random(3)
+    blocks = [" ".join(f"b{k}x{i}" for i in range(25)) for k in range(40)]
+    texts = [" ".join(rng.sample(blocks, 12)) for _ in range(150)]
+    texts.append(texts[7] + " end")
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(texts)]
+    verified, compared = ngram_join._verified, []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_verified", counted)
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == components(rows)
+    assert len(compared) == 2 and 0 < sum(compared) < len(rows)
+
+
 def test_one_of_each_group_stays(spark):
     rows = documents()
     kept = ngram_join.keep_one_per_group(spark.createDataFrame(rows, SCHEMA))
