@@ -1,90 +1,128 @@
 """Which tags share the most users.
 
 Two tags are alike by the users who carry both, divided by those who carry either.
-Tags are paired per user, so a user with very many tags (a placeholder
-id carries nearly all of them) would pair almost every tag with every other. Such broad users are
-few and taken apart:
 
-* Other users' tags are paired and counted. Users with the same tags are paired once.
-* What broad users add to such a pair is read off the lists of broad users that carry each tag.
-* Tags that share broad users only are alike by their number of these and their sizes
-  alone. Of all tags with the same list only the smallest can then be among the best
-  partners of a tag, so only these are compared.
+Joining the tags of each user with one another would write a row for each pair, and a user with very
+many tags (a placeholder id carries nearly all of them) has millions. Here tags are
+numbered and dealt into blocks instead. Each user's tags go as one list of numbers to every block
+that holds one of them. A block's task adds the lists up in a table with a row for each tag of
+the block and a column for each tag there is. Its counts are then complete, so it
+picks the best partners itself and no pair is ever written.
 
 The result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.operators.lookups import bounded_broadcast
 from adlens.session import materialize
 
-# Users with more tags than this count as broad.
-BROAD_TAGS = 1000
-
-
-def _similarity(shared: Column, users: Column, other_users: Column) -> Column:
-    return shared / (users + other_users - shared)
-
-
-def _tag_table(carried: DataFrame, broad: DataFrame) -> DataFrame:
-    """``tag, users, broad``: the size of each tag's audience and the broad users in it."""
-    marked = carried.join(bounded_broadcast(broad), "user", "left")
-    broad_users = F.array_sort(F.collect_list(F.when(F.col("broad"), F.col("user"))))
-    return marked.groupBy("tag").agg(F.count("*").alias("users"), broad_users.alias("broad"))
-
-
-def _usual_pairs(carried: DataFrame, broad: DataFrame, tags: DataFrame) -> DataFrame:
-    """``tag, other_tag, shared_users`` in both directions for all tags that share a user who is not broad."""
-    lists = carried.join(bounded_broadcast(broad), "user", "left_anti").groupBy("user").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    alike = lists.groupBy("tags").agg(F.count("*").alias("n"))
-    others = F.slice("tags", F.col("at") + 2, F.size("tags"))
-    pairs = alike.select("tags", "n", F.posexplode("tags").alias("at", "a")).select("a", F.explode(others).alias("b"), "n")
-    counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    lists_of = bounded_broadcast(tags.where(F.size("broad") > 0).select("tag", "broad"))
-    both = counts.join(lists_of.toDF("a", "broad_a"), "a", "left").join(lists_of.toDF("b", "broad_b"), "b", "left")
-    shared = F.col("n") + F.coalesce(F.size(F.array_intersect("broad_a", "broad_b")), F.lit(0))
-    ways = F.array(F.struct(F.col("a").alias("tag"), F.col("b").alias("other_tag")), F.struct(F.col("b").alias("tag"), F.col("a").alias("other_tag")))
-    return both.select(F.explode(ways).alias("pair"), shared.alias("shared_users")).select("pair.*", "shared_users")
-
-
-def _broad_pairs(tags: DataFrame, k: int) -> DataFrame:
-    """``tag, other_tag, shared_users``: the best partners of each tag if only broad users are counted."""
-    listed = tags.where(F.size("broad") > 0)
-    smallest = Window.partitionBy("broad").orderBy("users", "tag")
-    partners = listed.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1)
-    partners = materialize(partners.select("tag", "users", "broad"), "small-tags")
-    kinds = listed.select("broad", "users").distinct()
-    one = kinds.select("*", F.explode("broad").alias("user"))
-    other = partners.select(F.col("tag").alias("other_tag"), F.col("users").alias("other_users"), F.col("broad").alias("other_broad"), F.explode("broad").alias("user"))
-    met = one.join(other, "user").drop("user").distinct()
-    met = met.withColumn("shared_users", F.size(F.array_intersect("broad", "other_broad")).cast("long"))
-    best = Window.partitionBy("broad", "users").orderBy(
-        F.desc(_similarity(F.col("shared_users"), F.col("users"), F.col("other_users"))), "other_tag"
-    )
-    chosen = met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-    chosen = materialize(chosen.select("broad", "users", "other_tag", "shared_users"), "broad-partners")
-    return listed.join(bounded_broadcast(chosen), ["broad", "users"]).where("tag != other_tag").select("tag", "other_tag", "shared_users")
-
-
-def overlapping_audiences(carried: DataFrame, k: int = 10, broad_tags: int = BROAD_TAGS) -> DataFrame:
+# Most tags in a block, and most cells in its table of counts (4 bytes each).
+BLOCK_TAGS = 256
+_TABLE_CELLS = 1 << 25
+# Pairs counted in one step, and tags whose sizes travel in one row.
+_STEP_PAIRS = 1 << 21
+_SIZES_PER_ROW = 1 << 16
+_MAX_PARTITIONS = 4096
+_PARTNERS = "number int, rank int, other int, users long, shared_users long, similarity double"
+
+
+def _numbered_tags(carried: DataFrame) -> DataFrame:
+    """``tag, users, number``: the size of each tag's audience and the tag's place in code-point order, from 0."""
+    sizes = carried.groupBy("tag").agg(F.count("*").alias("users"))
+    # The id holds the partition and, in its lower 33 bits, the place in it.
+    placed = sizes.orderBy("tag").withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(placed.withColumn("run", F.shiftright("place", 33)), "ordered-tags")
+    before = F.sum("n").over(Window.orderBy("run")) - F.col("n")
+    starts = placed.groupBy("run").agg(F.count("*").alias("n")).select("run", before.alias("start"))
+    number = F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1)
+    return materialize(placed.join(F.broadcast(starts), "run").select("tag", "users", number.cast("int").alias("number")), "tag-audiences")
+
+
+def _add_lists(shared: np.ndarray, lists: pa.Array, block: int, n_blocks: int) -> None:
+    """Count, for each tag of the block, the tags that stand in a list with it."""
+    tags, lengths = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
+    own = np.flatnonzero(tags % n_blocks == block)
+    holder = np.repeat(np.arange(len(lengths)), lengths)[own]
+    starts, lengths = (np.cumsum(lengths) - lengths)[holder], lengths[holder]
+    rows = (tags[own] // n_blocks).astype(np.int64) * shared.shape[1]
+    steps = np.flatnonzero(np.diff(np.cumsum(lengths) // _STEP_PAIRS, prepend=-1))
+    for a, b in pairwise([*steps, len(own)]):
+        n = lengths[a:b]
+        others = tags[np.repeat(starts[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        np.add.at(shared.reshape(-1), np.repeat(rows[a:b], n) + others, np.int32(1))
+
+
+def _best_partners(shared: np.ndarray, users: np.ndarray, block: int, n_blocks: int, k: int) -> Iterator[pa.RecordBatch]:
+    for tag, counts in zip(range(block, len(users), n_blocks), shared):
+        counts[tag] = 0
+        others = np.flatnonzero(counts)
+        both = counts[others].astype(np.int64)
+        similarity = both / (users[tag] + users[others] - both)
+        if len(others) > k:
+            near = np.flatnonzero(similarity >= np.partition(similarity, -k)[-k])
+            others, both, similarity = others[near], both[near], similarity[near]
+        best = np.lexsort((others, -similarity))[:k]
+        n = len(best)
+        columns = [np.full(n, tag, np.int32), np.arange(1, n + 1, dtype=np.int32), others[best].astype(np.int32), np.full(n, users[tag]), both[best], similarity[best]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "rank", "other", "users", "shared_users", "similarity"])
+
+
+def _block_partners(batches: Iterable[pa.RecordBatch], n_tags: int, n_blocks: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The partners of the tags of each block, from rows ``block, tags, users`` in order of blocks.
+
+    A row with ``users`` tells the audience sizes of its tags; any other is one user's list.
+    """
+    block = None
+    for batch in batches:
+        numbers = batch.column("block").to_numpy()
+        for a, b in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers)]):
+            if numbers[a] != block:
+                if block is not None:
+                    yield from _best_partners(shared, users, block, n_blocks, k)
+                block = int(numbers[a])
+                shared = np.zeros((len(range(block, n_tags, n_blocks)), n_tags), np.int32)
+                users = np.zeros(n_tags, np.int64)
+            tags, sizes = batch.column("tags").slice(a, b - a), batch.column("users").slice(a, b - a)
+            told = sizes.is_valid()
+            users[tags.filter(told).flatten().to_numpy()] = sizes.filter(told).flatten().to_numpy()
+            _add_lists(shared, tags.filter(pc.invert(told)), block, n_blocks)
+    if block is not None:
+        yield from _best_partners(shared, users, block, n_blocks, k)
+
+
+def overlapping_audiences(carried: DataFrame, k: int = 10, block_tags: int = BLOCK_TAGS) -> DataFrame:
     """The ``k`` tags most alike each tag: ``tag, rank, other_tag, users, shared_users, similarity``.
 
     ``carried`` has a row ``user, tag`` for each tag that a user carries; repeats do not
     matter. Equally alike tags rank by name. A tag that shares no user gives no row.
     """
     carried = materialize(carried.select("user", "tag").distinct(), "carried-tags")
-    broad = carried.groupBy("user").agg(F.count("*").alias("n")).where(F.col("n") > broad_tags).select("user", F.lit(True).alias("broad"))
-    broad = materialize(broad, "broad-users")
-    tags = materialize(_tag_table(carried, broad), "tag-audiences")
-    pairs = _usual_pairs(carried, broad, tags).unionByName(_broad_pairs(tags, k))
-    pairs = pairs.groupBy("tag", "other_tag").agg(F.max("shared_users").alias("shared_users"))
-    sizes = bounded_broadcast(tags.select("tag", "users"))
-    sized = pairs.join(sizes, "tag").join(sizes.toDF("other_tag", "other_users"), "other_tag")
-    sized = sized.withColumn("similarity", _similarity(F.col("shared_users"), F.col("users"), F.col("other_users")))
-    best = Window.partitionBy("tag").orderBy(F.desc("similarity"), "other_tag")
-    ranked = sized.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("tag", "rank", "other_tag", "users", "shared_users", "similarity")
+    tags = _numbered_tags(carried)
+    n_tags = tags.count()
+    n_blocks = -(-n_tags // max(1, min(block_tags, _TABLE_CELLS // max(n_tags, 1)))) or 1
+    names = bounded_broadcast(tags.select("number", "tag"))
+
+    lists = carried.join(names, "tag").groupBy("user").agg(F.collect_list("number").alias("tags")).where(F.size("tags") > 1)
+    held = F.array_distinct(F.transform("tags", lambda t: t % n_blocks))
+    sizes = tags.groupBy(F.floor(F.col("number") / _SIZES_PER_ROW)).agg(F.collect_list(F.struct("number", "users")).alias("t"))
+    every = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    rows = lists.select(F.explode(held).alias("block"), "tags", F.lit(None).cast("array<long>").alias("users")).unionByName(
+        sizes.select(F.explode(every).alias("block"), F.col("t.number").alias("tags"), F.col("t.users").alias("users"))
+    )
+    dealt = rows.repartitionById(min(n_blocks, _MAX_PARTITIONS), F.col("block")).sortWithinPartitions("block")
+    partners = dealt.mapInArrow(lambda batches: _block_partners(batches, n_tags, n_blocks, k), _PARTNERS)
+    return (
+        partners.join(names, "number")
+        .join(names.toDF("other", "other_tag"), "other")
+        .select("tag", "rank", "other_tag", "users", "shared_users", "similarity")
+    )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +83,22 @@ def test_overlap_with_broad_users(spark, broad):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_overlap_of_tags_with_many_broad_users(spark):
+    # Made-up users who each carry half of all tags, so that nearly every tag shares users with every other.
+    carried = np.random.default_rng(7).random((150, 3000)) < 0.5
+    rows = [(user, f"t{tag:04}") for user, tag in zip(*map(np.ndarray.tolist, np.nonzero(carried)))]
+    start = time.monotonic()
+    found = overlap.overlapping_audiences(spark.createDataFrame(rows, "user long, tag string"), 3).collect()
+    assert time.monotonic() - start < 90
+    both = carried.T.astype(int) @ carried.astype(int)
+    users = both.diagonal().copy()
+    similarity = both / (users[:, None] + users - both)
+    np.fill_diagonal(similarity, -1)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :3]
+    want = {(f"t{a:04}", rank, f"t{b:04}", int(users[a]), int(both[a, b])) for a in range(3000) for rank, b in enumerate(best[a], 1)}
+    assert {tuple(r)[:5] for r in found} == want
+
+
 def test_clicks_are_credited_to_the_last_view(template):
     rows = [
         (1, "tv", "2026-12-01 10:00:00", 2, "u", 0.0, ""),
