@@ -90,7 +90,8 @@ def add_batch(lines: DataFrame, table_path: str, batch_id: int, delay_days: int
         totals = totals.unionByName(state.drop("open", "part"))
     closed = _closes_before(F.lit(newest), delay_days) if newest else F.lit(False)
     merged = _added(totals).withColumn("open", ~closed).withColumn("part", F.lit(part))
-    write_parts(merged.coalesce(1), f"{table_path}/hours", [part])
+    # Added up by many tasks before one task gathers the few rows.
+    write_parts(materialize(merged, "batch-totals").coalesce(1), f"{table_path}/hours", [part])
 
 
 def start_hourly_funnel(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.operators.funnel import MEASURES, funnel_report
+from adlens.session import materialize
 from adlens.streaming.sources import run
 
 REGION_KEYS = ["provincename", "cityname"]
@@ -31,7 +32,8 @@ def start_region_funnel(
     report = funnel_report(events, REGION_KEYS, "regional")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = batch.select(*REGION_KEYS, *MEASURES).coalesce(1)
+        # The tasks that keep the totals write them first. One task would otherwise hold every share of the state at once.
+        report = materialize(batch.select(*REGION_KEYS, *MEASURES), "region-totals").coalesce(1)
         report.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
 
     writer = (

@@ -134,3 +134,12 @@ def test_stream_jobs_read_a_table_of_many_files(spark, data_root, out_dir):
     assert sorted(map(tuple, streams.stream_identity_components(spark, out_dir).collect())) == sorted(
         map(tuple, identity_components(log).collect())
     )
+
+
+def test_totals_of_the_region_stream_are_kept_by_many_tasks(spark, event_files, out_dir):
+    _arrive(event_files[:1], f"{out_dir}/landing")
+    q = region_funnel.start_region_funnel(event_stream(spark, f"{out_dir}/landing"), f"{out_dir}/table", f"{out_dir}/ckpt")
+    q.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(q.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
