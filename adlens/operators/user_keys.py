@@ -12,6 +12,8 @@ with three kinds of rows:
 
 Loading a day reads the parts of earlier days only, never earlier lines, and loading it again
 replaces its part by the same rows.
+
+Both sides of every join grow with a day's ids. They are shuffled, so that none passes through Spark's driver.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 
 from adlens.operators.graph import connected_components
 from adlens.operators.identity import identity_edges
-from adlens.operators.lookups import bounded_broadcast
 from adlens.session import materialize
 from adlens.sources.deliveries import DELIVERY_DAY
 from adlens.sources.parts import latest_writes, read_parts, write_parts
@@ -39,10 +40,10 @@ def _current_keys(ids: DataFrame, state_path: str, last: str | None) -> DataFram
         return ids.select("id", F.col("id").alias("user_id"), F.lit(False).alias("known"))
     spark = ids.sparkSession
     stored = _stored(spark, state_path, "id", last=last).select("id", F.col("user_id").alias("first_key"))
-    found = stored.join(bounded_broadcast(ids), "id", "left_semi")
+    found = stored.join(ids.hint("merge"), "id", "left_semi")
     links = _stored(spark, state_path, "link", last, last).select(F.col("id").alias("first_key"), F.col("user_id").alias("now"))
-    keys = found.join(bounded_broadcast(links), "first_key", "left").select("id", F.coalesce("now", "first_key").alias("key"))
-    return ids.join(keys, "id", "left").select("id", F.coalesce("key", "id").alias("user_id"), F.col("key").isNotNull().alias("known"))
+    keys = found.join(links.hint("merge"), "first_key", "left").select("id", F.coalesce("now", "first_key").alias("key"))
+    return ids.join(keys.hint("merge"), "id", "left").select("id", F.coalesce("key", "id").alias("user_id"), F.col("key").isNotNull().alias("known"))
 
 
 def load_delivery(events: DataFrame, state_path: str, day: str) -> None:
@@ -50,12 +51,13 @@ def load_delivery(events: DataFrame, state_path: str, day: str) -> None:
     spark = events.sparkSession
     before = max((p for p in latest_writes(spark, state_path) if p < day), default=None)
     edges = materialize(identity_edges(events.where(F.col(DELIVERY_DAY) == day)), "delivered-links")
-    known = materialize(_current_keys(edges.select(F.col("dst").alias("id")).distinct(), state_path, before), "delivered-keys")
+    ids = materialize(edges.select(F.col("dst").alias("id")).distinct(), "delivered-ids")
+    known = materialize(_current_keys(ids, state_path, before), "delivered-keys")
 
-    key_of = bounded_broadcast(known.select("id", "user_id"))
+    key_of = known.select("id", "user_id").hint("merge")
     pairs = edges.join(key_of.toDF("src", "a"), "src").join(key_of.toDF("dst", "b"), "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     users = connected_components(known.select(F.col("user_id").alias("id")), pairs, reused=False).toDF("user_id", "component")
-    labelled = materialize(known.join(users, "user_id"), "delivered-users")
+    labelled = materialize(known.join(users.hint("merge"), "user_id"), "delivered-users")
 
     def rows(found: DataFrame, kind: str, key: str, successor: str) -> DataFrame:
         return found.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), F.col(successor).alias("user_id"))
@@ -64,7 +66,7 @@ def load_delivery(events: DataFrame, state_path: str, day: str) -> None:
     state = rows(labelled.where("not known"), "id", "id", "component")
     state = state.unionByName(rows(ended, "ended", "user_id", "component")).unionByName(rows(ended, "link", "user_id", "component"))
     if before is not None:
-        links = _stored(spark, state_path, "link", before, before).join(bounded_broadcast(ended), "user_id", "left")
+        links = _stored(spark, state_path, "link", before, before).join(ended.hint("merge"), "user_id", "left")
         state = state.unionByName(rows(links.withColumn("now", F.coalesce("component", "user_id")), "link", "id", "now"))
     write_parts(state.withColumn("part", F.lit(day)), state_path, [day], folders=["kind"])
 

@@ -163,6 +163,14 @@ def test_reach_over_any_days(spark, data_root, out_dir):
         assert abs(r["users"] - want) <= max(2, 0.15 * want)
 
 
+def test_ids_are_not_broadcast_to_follow_keys(spark, data_root, out_dir):
+    landed = land_deliveries(spark.read.parquet(f"{data_root}/sf0.001/ad_log_lines.parquet"), [c for c, _ in ID_COLUMNS])
+    day = delivery_days(landed)[0]
+    user_keys.load_delivery(landed, out_dir, day)
+    keys = user_keys._current_keys(spark.createDataFrame([("IM1",)], "id string"), out_dir, day)
+    assert keys._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 3
+
+
 def test_keys_followed_by_day(spark, data_root, out_dir):
     lines = spark.read.parquet(f"{data_root}/sf0.001/ad_log_lines.parquet")
     landed = land_deliveries(lines, [c for c, _ in ID_COLUMNS])
