@@ -7,8 +7,12 @@ centres over hashed tags, and exact steps over the tags themselves finish them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
@@ -33,25 +37,39 @@ def interests(log: DataFrame, apps: DataFrame, stop_words: DataFrame, cache: Dat
     """``user_id, tag, weight``: tags per user over all events, and one row with a null tag per user.
 
     An event belongs to the user of its first id that has one in ``components`` (``id,
-    user_id``). Tags are summed per list of ids before users are looked up.
+    user_id``). Users are looked up per list of ids, before the events are tagged: an event
+    is much smaller than the rows of its tags.
     """
     linked = materialize(components.where("user_id is not null").select("id", "user_id"), "linked-ids")
-    lists = event_ids(log, ()).distinct().select("ids", F.posexplode("ids").alias("at", "id"))
-    owners = materialize(lists.join(linked, "id").groupBy("ids").agg(F.min_by("user_id", "at").alias("user_id")), "id-list-users")
-    tags = event_tags(log.withColumn("ids", device_ids()), apps, stop_words, cache, keys=["ids"])
-    tags = materialize(tags.groupBy("ids", "tag").agg(F.sum("weight").alias("weight")), "id-list-tags")
-    weights = tags.join(owners, "ids").groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
+    list_key = F.unhex(F.md5(F.to_json("ids")))
+    lists = event_ids(log, ()).distinct().select(list_key.alias("list"), F.posexplode("ids").alias("at", "id"))
+    owners = materialize(lists.join(linked, "id").groupBy("list").agg(F.min_by("user_id", "at").alias("owner")), "id-list-users")
+    owned = log.withColumn("ids", device_ids()).withColumn("list", list_key).join(owners, "list")
+    tags = event_tags(owned, apps, stop_words, cache, keys=["owner"])
+    weights = tags.groupBy(F.col("owner").alias("user_id"), "tag").agg(F.sum("weight").alias("weight"))
     return weights.unionByName(linked.select("user_id").distinct(), allowMissingColumns=True)
 
 
+def _added_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's slots once, in order, with the sum of the numbers that fell into them."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("slots")).to_numpy()
+        places = np.repeat(np.arange(len(lengths)), lengths) * _SLOTS + batch.column("slots").flatten().to_numpy()
+        places, at = np.unique(places, return_inverse=True)
+        sums = np.bincount(at, batch.column("x").flatten().to_numpy(), len(places))
+        ends = pa.array(np.searchsorted(places, np.arange(len(lengths) + 1) * _SLOTS).astype(np.int32))
+        slots, x = pa.array((places % _SLOTS).astype(np.int32)), pa.array(sums.astype(np.float64))
+        columns = [batch.column("vector"), batch.column("users"), pa.ListArray.from_arrays(ends, slots), pa.ListArray.from_arrays(ends, x)]
+        yield pa.RecordBatch.from_arrays(columns, ["vector", "users", "slots", "x"])
+
+
 def _first_segments(vectors: DataFrame, k: int) -> DataFrame:
     """``vector, segment`` by the best of several k-means runs over hashed tags."""
-    slots = vectors.select("vector", "users", F.explode_outer("tags").alias("t")).groupBy(
-        "vector", "users", F.pmod(F.xxhash64("t.tag"), F.lit(_SLOTS)).cast("int").alias("slot")
-    ).agg(F.coalesce(F.sum("t.x"), F.lit(0.0)).alias("x"))
-    slots = slots.groupBy("vector", "users").agg(F.array_sort(F.collect_list(F.struct("slot", "x"))).alias("s"))
+    slot = F.transform("tags", lambda t: F.pmod(F.xxhash64(t["tag"]), F.lit(_SLOTS)).cast("int"))
+    hashed = vectors.select("vector", "users", slot.alias("slots"), F.col("tags.x").alias("x"))
+    slots = hashed.mapInArrow(_added_slots, "vector string, users long, slots array<int>, x array<double>")
     # Written as the fields of a sparse vector, and read back as one.
-    sparse = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(_SLOTS).alias("size"), F.col("s.slot").alias("indices"), F.col("s.x").alias("values"))
+    sparse = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(_SLOTS).alias("size"), F.col("slots").alias("indices"), F.col("x").alias("values"))
     path = scratch_path(vectors.sparkSession, "hashed-tags")
     slots.select("vector", "users", sparse.alias("features")).write.parquet(path)
     fields = [StructField("vector", StringType()), StructField("users", LongType()), StructField("features", VectorUDT())]

@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import ID_COLUMNS, first_device_id
-from adlens.operators import attribution, audience, identity, overlap, user_keys
+from adlens.operators import attribution, audience, identity, overlap, segments, user_keys
 from adlens.plans import attribution as attribution_jobs
 from adlens.plans import audience as audience_jobs
 from adlens.plans import deliveries
 from adlens.plans import identity as identity_jobs
+from adlens.plans.profiles import profile_inputs
 from adlens.sources.deliveries import delivery_days, land_deliveries
 from tests.bruteforce import UnionFind
 from tests.oracle import assert_matches_sql
@@ -171,6 +172,14 @@ def test_ids_are_not_broadcast_to_follow_keys(spark, data_root, out_dir):
     assert keys._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 3
 
 
+def test_events_find_their_users_before_they_are_tagged(spark, data_root):
+    inputs = profile_inputs(spark, f"{data_root}/sf0.001")
+    users = identity.identity_components(inputs[0])
+    plan = segments.interests(*inputs, users)._jdf.queryExecution().executedPlan().toString()
+    after, tagged, _ = plan.partition("Generate explode")
+    assert tagged and after.count("Exchange hashpartitioning") == 1
+
+
 def test_keys_followed_by_day(spark, data_root, out_dir):
     lines = spark.read.parquet(f"{data_root}/sf0.001/ad_log_lines.parquet")
     landed = land_deliveries(lines, [c for c, _ in ID_COLUMNS])
