@@ -1,9 +1,9 @@
 """User profiles: every linked user's ids and the summed weights of their tags.
 
 An event's tags count toward the user of its first device id; events
-without ids count nowhere. Tags are summed per (first id, tag) before the
-join with the components, and per (user, tag) after it, so data stays in
-flat (user, tag) rows until the last step builds one row per user.
+without ids count nowhere. Events are joined with the components before
+they are tagged, as an event is much smaller than the rows of its tags. These are
+summed per (user, tag) and stay flat until the last step builds one row per user.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ def user_tag_weights(
 ) -> DataFrame:
     """``user_id, tag, weight``: each linked user's tags with summed weights."""
     comps = identity_components(log) if components is None else components
-    carried = log.withColumn("first_id", first_device_id()).where(F.col("first_id").isNotNull())
-    per_first = merge_tags(event_tags(carried, apps, stop_words, cache, keys=["first_id"]), "first_id")
-    return merge_tags(per_first.join(comps.withColumnRenamed("id", "first_id"), "first_id"))
+    owners = comps.select(F.col("id").alias("first_id"), F.col("user_id").alias("owner"))
+    carried = log.withColumn("first_id", first_device_id()).join(owners, "first_id")
+    return merge_tags(event_tags(carried, apps, stop_words, cache, keys=["owner"]).withColumnRenamed("owner", "user_id"))
 
 
 def user_profiles(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import ID_COLUMNS, first_device_id
-from adlens.operators import attribution, audience, identity, overlap, segments, user_keys
+from adlens.operators import attribution, audience, identity, overlap, profiles, segments, user_keys
 from adlens.plans import attribution as attribution_jobs
 from adlens.plans import audience as audience_jobs
 from adlens.plans import deliveries
@@ -175,9 +175,9 @@ def test_ids_are_not_broadcast_to_follow_keys(spark, data_root, out_dir):
 def test_events_find_their_users_before_they_are_tagged(spark, data_root):
     inputs = profile_inputs(spark, f"{data_root}/sf0.001")
     users = identity.identity_components(inputs[0])
-    plan = segments.interests(*inputs, users)._jdf.queryExecution().executedPlan().toString()
-    after, tagged, _ = plan.partition("Generate explode")
-    assert tagged and after.count("Exchange hashpartitioning") == 1
+    for weights in (profiles.user_tag_weights(*inputs, users), segments.interests(*inputs, users)):
+        after, tagged, _ = weights._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+        assert tagged and after.count("Exchange hashpartitioning") == 1
 
 
 def test_keys_followed_by_day(spark, data_root, out_dir):
