overlapping_audiences: count common tags where users' lists are read

Symptom: the query shuffles far more than it reads: 261 MB written for 0.07 GB of events.
Evidence: 143 MB of it are users' lists of tags, copied to every block of tags that holds one of them; mostly very common tags cause the copies.
Fix: common tags are counted in the tasks that read the lists, which send only sums; the blocks get lists without these tags. Results stay exact.
Effect: at 1 GB of input CPU 950 -> 697 s, shuffle 2.75 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.83 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4248 -> 3868 s, shuffle 17.05 -> 11.69 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 5.02 GB, longest task 100 -> 50 s, peak JVM execution memory of a task 840 -> 571 MB; with hot keys, at 1 GB of input CPU 910 -> 855 s, shuffle 2.75 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.83 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,11 +4,14 @@ Two tags are alike by the users who carry both, divided by those who carry eithe
 
 Joining the tags of each user with one another would write a row for each pair, and a user with very
 many tags (a placeholder id carries nearly all of them) has millions. Here tags are
-numbered and dealt into blocks instead. Each user's tags go as one list of numbers to every block
-that holds one of them. A block's task adds the lists up in a table with a row for each tag of
+numbered and dealt into blocks instead. A block's task fills a table with a row for each tag of
 the block and a column for each tag there is. Its counts are then complete, so it
 picks the best partners itself and no pair is ever written.
 
+Most of what users carry are a few very common tags, such as those of the operating system or the carrier.
+These are counted where the users' lists are read, and only the sums go to the blocks. The other
+tags of a user go as one list of numbers to every block that holds one of them.
+
 The result is exact.
 """
 
@@ -29,10 +32,11 @@ from adlens.session import materialize
 # Most tags in a block, and most cells in its table of counts (4 bytes each).
 BLOCK_TAGS = 256
 _TABLE_CELLS = 1 << 25
-# Pairs counted in one step, and tags whose sizes travel in one row.
+# Pairs counted or sums sent in one step, and tags whose sizes travel in one row.
 _STEP_PAIRS = 1 << 21
 _SIZES_PER_ROW = 1 << 16
 _MAX_PARTITIONS = 4096
+_COUNTS = "block int, tags array<int>, counts array<int>"
 _PARTNERS = "number int, rank int, other int, users long, shared_users long, similarity double"
 
 
@@ -48,13 +52,21 @@ def _numbered_tags(carried: DataFrame) -> DataFrame:
     return materialize(placed.join(F.broadcast(starts), "run").select("tag", "users", number.cast("int").alias("number")), "tag-audiences")
 
 
-def _add_lists(shared: np.ndarray, lists: pa.Array, block: int, n_blocks: int) -> None:
-    """Count, for each tag of the block, the tags that stand in a list with it."""
+def _table_rows(tags: np.ndarray, n_tags: int) -> np.ndarray:
+    """For each tag there is, its row in a table of ``tags``, or -1."""
+    rows = np.full(n_tags, -1)
+    rows[tags] = np.arange(len(tags))
+    return rows
+
+
+def _add_lists(shared: np.ndarray, lists: pa.Array, table_rows: np.ndarray) -> None:
+    """Count, for each tag of the table, the tags that stand in a list with it."""
     tags, lengths = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
-    own = np.flatnonzero(tags % n_blocks == block)
+    rows = table_rows[tags]
+    own = np.flatnonzero(rows >= 0)
     holder = np.repeat(np.arange(len(lengths)), lengths)[own]
     starts, lengths = (np.cumsum(lengths) - lengths)[holder], lengths[holder]
-    rows = (tags[own] // n_blocks).astype(np.int64) * shared.shape[1]
+    rows = rows[own] * shared.shape[1]
     steps = np.flatnonzero(np.diff(np.cumsum(lengths) // _STEP_PAIRS, prepend=-1))
     for a, b in pairwise([*steps, len(own)]):
         n = lengths[a:b]
@@ -62,6 +74,22 @@ def _add_lists(shared: np.ndarray, lists: pa.Array, block: int, n_blocks: int) -
         np.add.at(shared.reshape(-1), np.repeat(rows[a:b], n) + others, np.int32(1))
 
 
+def _common_counts(batches: Iterable[pa.RecordBatch], common: np.ndarray, n_tags: int, n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """How many of these lists hold a common tag and another: for common tags a count for each tag, for others one for each common tag."""
+    shared, table_rows = np.zeros((len(common), n_tags), np.int32), _table_rows(common, n_tags)
+    for batch in batches:
+        _add_lists(shared, batch.column("tags"), table_rows)
+    others = np.flatnonzero((table_rows < 0) & shared.any(axis=0))
+    for tags, counts in ((common, shared), (others, shared.T)):
+        step = max(1, _STEP_PAIRS // max(1, counts.shape[1]))
+        for a in range(0, len(tags), step):
+            some = tags[a : a + step]
+            sums = counts[a : a + step] if counts is shared else counts[some]
+            ends = np.arange(len(some) + 1, dtype=np.int32)
+            lists = [pa.ListArray.from_arrays(ends, some.astype(np.int32)), pa.ListArray.from_arrays(ends * sums.shape[1], sums.reshape(-1))]
+            yield pa.RecordBatch.from_arrays([pa.array((some % n_blocks).astype(np.int32)), *lists], ["block", "tags", "counts"])
+
+
 def _best_partners(shared: np.ndarray, users: np.ndarray, block: int, n_blocks: int, k: int) -> Iterator[pa.RecordBatch]:
     for tag, counts in zip(range(block, len(users), n_blocks), shared):
         counts[tag] = 0
@@ -77,10 +105,11 @@ def _best_partners(shared: np.ndarray, users: np.ndarray, block: int, n_blocks:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "rank", "other", "users", "shared_users", "similarity"])
 
 
-def _block_partners(batches: Iterable[pa.RecordBatch], n_tags: int, n_blocks: int, k: int) -> Iterator[pa.RecordBatch]:
-    """The partners of the tags of each block, from rows ``block, tags, users`` in order of blocks.
+def _block_partners(batches: Iterable[pa.RecordBatch], common: np.ndarray, n_tags: int, n_blocks: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The partners of the tags of each block, from rows ``block, tags, counts, users`` in order of blocks.
 
-    A row with ``users`` tells the audience sizes of its tags; any other is one user's list.
+    A row with ``users`` tells the audience sizes of its tags, one with ``counts`` the users that its tag
+    shares with every tag or with the common ones; any other is one user's list without common tags.
     """
     block = None
     for batch in batches:
@@ -90,16 +119,32 @@ def _block_partners(batches: Iterable[pa.RecordBatch], n_tags: int, n_blocks: in
                 if block is not None:
                     yield from _best_partners(shared, users, block, n_blocks, k)
                 block = int(numbers[a])
-                shared = np.zeros((len(range(block, n_tags, n_blocks)), n_tags), np.int32)
+                own = np.arange(block, n_tags, n_blocks)
+                shared, table_rows = np.zeros((len(own), n_tags), np.int32), _table_rows(own, n_tags)
                 users = np.zeros(n_tags, np.int64)
-            tags, sizes = batch.column("tags").slice(a, b - a), batch.column("users").slice(a, b - a)
-            told = sizes.is_valid()
+            tags, counts, sizes = (batch.column(c).slice(a, b - a) for c in ("tags", "counts", "users"))
+            told, counted = sizes.is_valid(), counts.is_valid()
             users[tags.filter(told).flatten().to_numpy()] = sizes.filter(told).flatten().to_numpy()
-            _add_lists(shared, tags.filter(pc.invert(told)), block, n_blocks)
+            for tag, sums in zip(tags.filter(counted).flatten().to_numpy(), counts.filter(counted)):
+                sums = sums.values.to_numpy()
+                shared[table_rows[tag], slice(None) if len(sums) == n_tags else common] += sums
+            _add_lists(shared, tags.filter(pc.invert(pc.or_(told, counted))), table_rows)
     if block is not None:
         yield from _best_partners(shared, users, block, n_blocks, k)
 
 
+def _block_rows(lists: DataFrame, tags: DataFrame, common: np.ndarray, n_tags: int, n_blocks: int) -> DataFrame:
+    """What the blocks need, as ``_block_partners`` reads it."""
+    counts = lists.mapInArrow(lambda batches: _common_counts(batches, common, n_tags, n_blocks), _COUNTS)
+    rare = lists.select(F.filter("tags", lambda t: ~t.isin(common.tolist())).alias("tags")).where(F.size("tags") > 1)
+    held = F.array_distinct(F.transform("tags", lambda t: t % n_blocks))
+    sizes = tags.groupBy(F.floor(F.col("number") / _SIZES_PER_ROW)).agg(F.collect_list(F.struct("number", "users")).alias("t"))
+    every = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    sizes = sizes.select(F.explode(every).alias("block"), F.col("t.number").alias("tags"), F.col("t.users").alias("users"))
+    rows = rare.select(F.explode(held).alias("block"), "tags").unionByName(counts, allowMissingColumns=True)
+    return rows.unionByName(sizes, allowMissingColumns=True)
+
+
 def overlapping_audiences(carried: DataFrame, k: int = 10, block_tags: int = BLOCK_TAGS) -> DataFrame:
     """The ``k`` tags most alike each tag: ``tag, rank, other_tag, users, shared_users, similarity``.
 
@@ -109,18 +154,16 @@ def overlapping_audiences(carried: DataFrame, k: int = 10, block_tags: int = BLO
     carried = materialize(carried.select("user", "tag").distinct(), "carried-tags")
     tags = _numbered_tags(carried)
     n_tags = tags.count()
-    n_blocks = -(-n_tags // max(1, min(block_tags, _TABLE_CELLS // max(n_tags, 1)))) or 1
+    block_size = max(1, min(block_tags, _TABLE_CELLS // max(n_tags, 1)))
+    n_blocks = -(-n_tags // block_size) or 1
+    common = np.array(sorted(r["number"] for r in tags.orderBy(F.desc("users"), "number").limit(block_size // 2).collect()), np.int64)
     names = bounded_broadcast(tags.select("number", "tag"))
 
     lists = carried.join(names, "tag").groupBy("user").agg(F.collect_list("number").alias("tags")).where(F.size("tags") > 1)
-    held = F.array_distinct(F.transform("tags", lambda t: t % n_blocks))
-    sizes = tags.groupBy(F.floor(F.col("number") / _SIZES_PER_ROW)).agg(F.collect_list(F.struct("number", "users")).alias("t"))
-    every = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    rows = lists.select(F.explode(held).alias("block"), "tags", F.lit(None).cast("array<long>").alias("users")).unionByName(
-        sizes.select(F.explode(every).alias("block"), F.col("t.number").alias("tags"), F.col("t.users").alias("users"))
-    )
+    lists = materialize(lists.select("tags"), "tag-lists")
+    rows = _block_rows(lists, tags, common, n_tags, n_blocks)
     dealt = rows.repartitionById(min(n_blocks, _MAX_PARTITIONS), F.col("block")).sortWithinPartitions("block")
-    partners = dealt.mapInArrow(lambda batches: _block_partners(batches, n_tags, n_blocks, k), _PARTNERS)
+    partners = dealt.mapInArrow(lambda batches: _block_partners(batches, common, n_tags, n_blocks, k), _PARTNERS)
     return (
         partners.join(names, "number")
         .join(names.toDF("other", "other_tag"), "other")

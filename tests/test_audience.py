@@ -100,6 +100,24 @@ def test_overlap_of_tags_with_many_broad_users(spark):
     assert {tuple(r)[:5] for r in found} == want
 
 
+def test_lists_of_common_tags_are_not_sent_to_blocks(spark):
+    # Made-up users who all carry tags 0 to 3 and one tag of their own.
+    lists = spark.range(300).selectExpr("array(0, 1, 2, 3, cast(id + 4 as int)) as tags")
+    tags = spark.range(304).selectExpr("cast(id as int) as number", "if(id < 4, 300L, 1L) as users")
+    rows = overlap._block_rows(lists, tags, np.arange(4), 304, 8)
+    assert rows.where("counts is null and users is null").count() == 0
+    shared = rows.where("tags[0] = 2 and counts is not null").selectExpr("posexplode(counts) as (other, n)").groupBy("other").sum("n")
+    assert dict(map(tuple, shared.collect())) == dict.fromkeys(range(304), 1) | dict.fromkeys(range(4), 300)
+
+
+def test_overlap_with_nulls_and_without_rows(spark):
+    rows = [(None, "a"), (None, "b"), ("u", "a"), ("u", "a"), ("u", None), ("v", None), ("v", ""), ("v", "b")]
+    carried = spark.createDataFrame(rows, "user string, tag string")
+    found = {tuple(r) for r in overlap.overlapping_audiences(carried).collect()}
+    assert found == {("", 1, "b", 1, 1, 0.5), ("b", 1, "", 2, 1, 0.5), ("b", 2, "a", 2, 1, 1 / 3), ("a", 1, "b", 2, 1, 1 / 3)}
+    assert overlap.overlapping_audiences(carried.where("false")).count() == 0
+
+
 def test_clicks_are_credited_to_the_last_view(template):
     rows = [
         (1, "tv", "2026-12-01 10:00:00", 2, "u", 0.0, ""),
